@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +71,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tidemark/{name}-{uuid.uuid4().hex}"
+
+
+def shipped(module: ModuleType) -> ModuleType:
+    """Serialise ``module``'s functions by value, so Python workers need not import it.
+
+    Used for the few pandas-backed steps, so a job runs on executors where
+    this library is not installed.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
+    return module
