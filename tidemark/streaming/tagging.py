@@ -1,0 +1,33 @@
+"""Per-row arrival classes against the stream's current watermark.
+
+Runs inside ``applyInPandasWithState`` on the executors.  The module only
+needs pandas, so it is shipped to workers by value.
+"""
+
+from __future__ import annotations
+
+
+def tagger(size_ms: int, lateness_ms: int):
+    """A state function that labels each row ``on_time``, ``refire`` or ``late``."""
+
+    def tag(key, batches, state):
+        import pandas as pd
+        wm = state.getCurrentWatermarkMs()
+        have_wm = wm is not None and wm > 0
+        for pdf in batches:
+            start = pdf["es"] - pdf["es"] % size_ms
+            end = start + size_ms
+            out = pdf.copy()
+            out["window_start"] = start.astype("int64")
+            out["window_end"] = end.astype("int64")
+            out["watermark"] = pd.array([wm if have_wm else None] * len(pdf), dtype="Int64")
+            if have_wm:
+                cls = pd.Series("late", index=pdf.index)
+                cls[end - 1 + lateness_ms > wm] = "refire"
+                cls[end - 1 > wm] = "on_time"
+            else:
+                cls = pd.Series("on_time", index=pdf.index)
+            out["class"] = cls
+            yield out
+
+    return tag
