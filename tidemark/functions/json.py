@@ -7,7 +7,7 @@ the next.  Parsing happens in one projection so each message is parsed once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,18 @@ def parse_object(value: Column, schema: T.StructType) -> Column:
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
+def with_parsed(df: DataFrame, value: str, schema: T.StructType, alias: str) -> DataFrame:
+    """Add the parsed struct of ``value`` as column ``alias``, parsing each message once.
+
+    The struct comes out of a one-element ``inline`` generator.  A filter on
+    the parsed fields (such as dropping rejects) therefore stays above the
+    generator; over a plain projection Catalyst would push it down and copy
+    ``from_json`` into the filter, parsing every message two or three times.
+    """
+    parsed = F.struct(parse_object(F.col(value), schema).alias(alias))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def object_reject_reason(value: Column, parsed: Column) -> Column:
     """Why a message is not a usable JSON object, or null when it is.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json import CORRUPT, object_reject_reason, parse_object
+from tidemark.functions.json import CORRUPT, object_reject_reason, with_parsed
 from tidemark.operators.traffic import ISO_FORM
 
 TAG = T.StructType([T.StructField("name", T.StringType()), T.StructField("code", T.StringType())])
@@ -22,7 +22,7 @@ APP_EVENT_FIELDS = T.StructType([
 
 def parse_app_events(messages: DataFrame) -> DataFrame:
     """Messages that are JSON objects, with the parsed struct in ``_a``."""
-    parsed = messages.withColumn("_a", parse_object(F.col("value"), APP_EVENT_FIELDS))
+    parsed = with_parsed(messages, "value", APP_EVENT_FIELDS, "_a")
     return parsed.where(object_reject_reason(F.col("value"), F.col("_a")).isNull())
 
 

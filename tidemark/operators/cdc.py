@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import (ENVELOPE_FIELDS, boolean_text, digits_to_bigint,
-                                     object_reject_reason, parse_object, text_to_boolean)
+                                     object_reject_reason, text_to_boolean, with_parsed)
 from tidemark.functions.text import csv_field, null_text
 
 RECORD_KEY = ("topic", "kafka_partition", "kafka_offset")
@@ -35,7 +35,7 @@ def parse_messages(records: DataFrame) -> DataFrame:
     The message text is parsed once, in this projection; every later column
     reads fields of ``_env``.
     """
-    parsed = records.withColumn("_env", parse_object(F.col("value"), ENVELOPE_FIELDS))
+    parsed = with_parsed(records, "value", ENVELOPE_FIELDS, "_env")
     return parsed.withColumn("reject_reason", object_reject_reason(F.col("value"), F.col("_env")))
 
 

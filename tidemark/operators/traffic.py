@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json import object_reject_reason, parse_object
+from tidemark.functions.json import object_reject_reason, with_parsed
 
 BEHAVIOR_FIELDS = T.StructType([T.StructField(n, T.StringType())
                                 for n in ("user_id", "item_id", "category_id", "behavior", "ts")])
@@ -32,7 +32,7 @@ def parse_event_time(text: Column) -> Column:
 
 def parse_behavior(records: DataFrame) -> DataFrame:
     """Attach typed fields, ``event_ts`` and ``reason`` (null for a countable record)."""
-    parsed = records.withColumn("_b", parse_object(F.col("value"), BEHAVIOR_FIELDS))
+    parsed = with_parsed(records, "value", BEHAVIOR_FIELDS, "_b")
     b = F.col("_b")
     event_ts = parse_event_time(b["ts"])
     reason = F.coalesce(object_reject_reason(F.col("value"), b),
