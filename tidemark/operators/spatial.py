@@ -119,8 +119,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     recomputes only the last round.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
+    # Edges are computed once and stored; every round reads them back.
     both = (edges.select(F.col("zone_a").alias("src"), F.col("zone_b").alias("dst"))
-            .unionByName(edges.select(F.col("zone_b").alias("src"), F.col("zone_a").alias("dst"))))
+            .unionByName(edges.select(F.col("zone_b").alias("src"), F.col("zone_a").alias("dst")))
+            .checkpoint())
     labels = nodes.select("feature_id", F.col("feature_id").alias("cluster_id")).checkpoint()
     for _ in range(max_rounds):
         offered = (both.join(labels, both["src"] == labels["feature_id"])
