@@ -1,0 +1,14 @@
+"""A generated stream for load tests of ingest jobs: a random integer and a random string per row."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def generated_stream(spark: SparkSession, rows_per_second: int = 5, low: int = 1, high: int = 100,
+                     text_length: int = 10, seed: int = 0) -> DataFrame:
+    """``userid`` uniform in ``[low, high]`` and ``f_random_str`` of ``text_length`` characters."""
+    rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    return rate.select(F.uniform(F.lit(low), F.lit(high + 1), F.lit(seed)).cast("int").alias("userid"),
+                       F.randstr(F.lit(text_length), F.lit(seed)).alias("f_random_str"))
