@@ -37,14 +37,22 @@ def records(spark: SparkSession, base_dir: str) -> DataFrame:
     return cdc.distinct_records(raw_changes(spark, base_dir))
 
 
-def parsed_envelopes(spark: SparkSession, base_dir: str, dedupe: bool = True) -> DataFrame:
-    recs = records(spark, base_dir) if dedupe else raw_changes(spark, base_dir)
-    return cdc.envelopes(recs)
+def parsed_envelopes(spark: SparkSession, base_dir: str, dedupe: bool = True, where=None) -> DataFrame:
+    """Typed envelopes, optionally filtered, with copies removed last.
+
+    Copies of a record are identical, so removing them after parsing and
+    filtering gives the same rows while the shuffle carries only the parsed
+    columns a job uses, and only for the records it keeps.
+    """
+    envs = cdc.envelopes(raw_changes(spark, base_dir))
+    if where is not None:
+        envs = envs.where(where)
+    return cdc.distinct_records(envs) if dedupe else envs
 
 
-def changes(spark: SparkSession, base_dir: str, dedupe: bool = True) -> DataFrame:
+def changes(spark: SparkSession, base_dir: str, dedupe: bool = True, where=None) -> DataFrame:
     """Change rows carrying ``is_ddl`` and ``kafka_ts`` for later filters."""
-    return cdc.change_rows(parsed_envelopes(spark, base_dir, dedupe), passthrough=("is_ddl", "kafka_ts"))
+    return cdc.change_rows(parsed_envelopes(spark, base_dir, dedupe, where), passthrough=("is_ddl", "kafka_ts"))
 
 
 def cdc_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +62,7 @@ def cdc_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cdc_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records that cannot be parsed, kept with the reason instead of being lost."""
-    return cdc.rejects(records(spark, base_dir))
+    return cdc.distinct_records(cdc.rejects(raw_changes(spark, base_dir)))
 
 
 def change_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,7 +72,7 @@ def change_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cdc_event_day_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
     """The archive folder ``database/table/dt=yyyyMMdd`` of every record."""
-    return cdc.record_buckets(records(spark, base_dir))
+    return cdc.distinct_records(cdc.record_buckets(raw_changes(spark, base_dir)))
 
 
 def ddl_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,7 +87,7 @@ def cdc_changed_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_schema_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payload columns and declared source types of each captured table."""
-    envs = parsed_envelopes(spark, base_dir).where(F.col("is_ddl") == F.lit(False))
+    envs = parsed_envelopes(spark, base_dir, where=F.col("is_ddl") == F.lit(False))
     return monitoring.schema_inventory(envs)
 
 
@@ -90,7 +98,7 @@ def table_change_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def most_changed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most frequently changed rows of each source table."""
-    rows = changes(spark, base_dir).where(F.col("is_ddl") == F.lit(False))
+    rows = changes(spark, base_dir, where=F.col("is_ddl") == F.lit(False))
     keyed = rows.withColumn("pk", F.col("row")["id"]).where(F.col("pk").isNotNull())
     return monitoring.most_changed(keyed, 10)
 
@@ -142,10 +150,9 @@ def archive_lines_quoted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _user_rows(spark: SparkSession, base_dir: str, dedupe: bool = True) -> DataFrame:
     db, table = USER_REPLICA_TABLE
-    envs = parsed_envelopes(spark, base_dir, dedupe)
     # Filter on envelope columns before flattening, so only this table is exploded.
-    one_table = envs.where((F.col("is_ddl") == F.lit(False)) & (F.col("database") == db)
-                           & (F.col("table") == table))
+    one_table = parsed_envelopes(spark, base_dir, dedupe, where=(F.col("is_ddl") == F.lit(False))
+                                 & (F.col("database") == db) & (F.col("table") == table))
     return cdc.change_rows(one_table)
 
 

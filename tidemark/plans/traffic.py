@@ -14,7 +14,9 @@ def behavior_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def counted_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return traffic.counted(behavior_records(spark, base_dir))
+    """Countable records; copies are removed after parsing, so only parsed fields are shuffled."""
+    raw = read_table(spark, base_dir, "behavior_log")
+    return cdc.distinct_records(traffic.counted(raw), traffic.RECORD_KEY)
 
 
 def hourly_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,4 +41,5 @@ def heavy_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def behavior_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Behaviour records the traffic job cannot count, with the reason."""
-    return traffic.behavior_rejects(behavior_records(spark, base_dir))
+    raw = read_table(spark, base_dir, "behavior_log")
+    return cdc.distinct_records(traffic.behavior_rejects(raw), traffic.RECORD_KEY)
