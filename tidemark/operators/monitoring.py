@@ -64,24 +64,24 @@ def schema_inventory(envs: DataFrame) -> DataFrame:
 
     Column usage comes from the keys of non-null data elements; the declared
     type is the one in the latest message (by ``es``, then offset) that
-    declares the column.
+    declares the column.  Both kinds of observation are exploded into one
+    stream and resolved in a single grouping, so each message is read once.
     """
-    rows = (envs.select("database", "table", F.explode("data").alias("row"))
-            .where(F.col("row").isNotNull())
-            .select("database", "table", F.explode("row").alias("column_name", "v"))
-            .groupBy("database", "table", "column_name")
-            .agg(F.count(F.lit(1)).alias("rows_seen"),
-                 F.count_if(F.col("v").isNull()).alias("null_values")))
-    types = (envs.select("database", "table", "es", "kafka_offset",
-                         F.explode("mysql_type").alias("column_name", "declared"))
-             .where(F.col("declared").isNotNull())
-             .groupBy("database", "table", "column_name")
-             .agg(F.max_by("declared", F.struct("es", "kafka_offset")).alias("mysql_type")))
-    key = ["database", "table", "column_name"]
-    joined = rows.join(types, key, "full_outer")
-    return joined.select(*key, "mysql_type",
-                         F.coalesce("rows_seen", F.lit(0)).alias("rows_seen"),
-                         F.coalesce("null_values", F.lit(0)).alias("null_values"))
+    used = F.flatten(F.transform(
+        F.filter(F.coalesce(F.col("data"), F.array()), lambda e: e.isNotNull()),
+        lambda e: F.transform(F.map_entries(e), lambda kv: F.struct(
+            kv["key"].alias("column_name"), F.lit(True).alias("used"), kv["value"].isNull().alias("is_null"),
+            F.lit(None).cast("string").alias("declared")))))
+    declared = F.transform(F.map_entries(F.coalesce(F.col("mysql_type"), F.create_map().cast("map<string,string>"))),
+                           lambda kv: F.struct(kv["key"].alias("column_name"), F.lit(False).alias("used"),
+                                               F.lit(False).alias("is_null"), kv["value"].alias("declared")))
+    seen = envs.select("database", "table", "es", "kafka_offset",
+                       F.explode(F.concat(used, declared)).alias("o"))
+    order = F.when(F.col("o.declared").isNotNull(), F.struct("es", "kafka_offset"))
+    return (seen.groupBy("database", "table", F.col("o.column_name").alias("column_name"))
+            .agg(F.max_by(F.col("o.declared"), order).alias("mysql_type"),
+                 F.count_if(F.col("o.used")).alias("rows_seen"),
+                 F.count_if(F.col("o.used") & F.col("o.is_null")).alias("null_values")))
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
@@ -112,15 +112,21 @@ def redelivery(raw: DataFrame) -> DataFrame:
 
     ``redelivered`` counts extra copies of one record (same partition and
     offset); ``retried`` counts records whose value repeats that of a record
-    with a smaller offset, as a producer retry does.
+    with a smaller offset, as a producer retry does.  Values are compared by
+    their SHA-256 digest and length, computed before any shuffle, so the
+    exchanges carry 40 bytes per record instead of the message text.
     """
-    per_record = (raw.groupBy("topic", "kafka_partition", "kafka_offset")
-                  .agg(F.count(F.lit(1)).alias("copies"), F.max("value").alias("value")))
+    keyed = raw.select("topic", "kafka_partition", "kafka_offset",
+                       F.when(F.col("value").isNotNull() & (F.col("value") != ""),
+                              F.struct(F.sha2(F.col("value"), 256).alias("h"),
+                                       F.length("value").alias("n"))).alias("digest"))
+    per_record = (keyed.groupBy("topic", "kafka_partition", "kafka_offset")
+                  .agg(F.count(F.lit(1)).alias("copies"), F.max("digest").alias("digest")))
     delivered = per_record.groupBy("topic").agg(F.sum("copies").alias("delivered"),
                                                 F.count(F.lit(1)).alias("records"))
-    per_offset = (per_record.where(F.col("value").isNotNull() & (F.col("value") != ""))
-                  .groupBy("topic", "value", "kafka_offset").agg(F.count(F.lit(1)).alias("n")))
-    per_value = (per_offset.groupBy("topic", "value")
+    per_offset = (per_record.where(F.col("digest").isNotNull())
+                  .groupBy("topic", "digest", "kafka_offset").agg(F.count(F.lit(1)).alias("n")))
+    per_value = (per_offset.groupBy("topic", "digest")
                  .agg((F.sum("n") - F.min_by("n", "kafka_offset")).alias("retried")))
     retried = per_value.groupBy("topic").agg(F.sum("retried").alias("retried"))
     out = delivered.join(retried, "topic", "left")
