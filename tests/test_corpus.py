@@ -58,3 +58,20 @@ def test_rewrites_placeholders_and_fill(spark):
                                       "set mapred.job.name = '${job}';"]
     assert row.tok == ["{env}", "{dt}", "{unknown}", "{bare}", "{db}"]
     assert row.f.endswith("20261005 ${unknown} {bare} ods\n")
+
+
+def test_repair_file_tree_keeps_relative_paths(spark, workdir):
+    import os
+
+    from tidemark.plans.corpus import repair_file_tree
+    src, out = os.path.join(workdir, "src"), os.path.join(workdir, "out")
+    for rel, data in [("a/le.sql", b"\xff\xfe" + TEXT.encode("utf-16-le")), ("b/gbk.sh", TEXT.encode("gbk")),
+                      ("b/ok.txt", b"fine\n")]:
+        os.makedirs(os.path.join(src, os.path.dirname(rel)), exist_ok=True)
+        with open(os.path.join(src, rel), "wb") as fh:
+            fh.write(data)
+    repair_file_tree(spark, src, out)
+    written = sorted(os.path.relpath(os.path.join(d, f), out) for d, _, fs in os.walk(out) for f in fs)
+    assert written == ["a/le.sql", "b/gbk.sh"]
+    with open(os.path.join(out, "b/gbk.sh"), encoding="utf-8") as fh:
+        assert fh.read() == NORMAL

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.charsets import enable_legacy_charsets
 from tidemark.operators import corpus
+from tidemark.sinks.files import write_tree
+from tidemark.sources.files import file_tree
 from tidemark.sources.tables import read_table
 
 # Literal replacements, applied in this order.
@@ -62,3 +64,22 @@ def placeholder_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     files = corpus.normalized(script_files(spark, base_dir))
     filled = files.select("path", corpus.fill_placeholders(F.col("text"), PLACEHOLDER_VALUES).alias("text"))
     return filled.select("path", "text", corpus.unresolved_count(F.col("text")).alias("unresolved"))
+
+
+def repair_file_tree(spark: SparkSession, root: str, out_root: str, suffixes=(".sql", ".sh", ".properties",
+                                                                             ".conf", ".txt")) -> None:
+    """Scan ``root`` recursively and write every file not in UTF-8 to ``out_root`` as UTF-8 with LF ends.
+
+    Relative paths are kept, so the output mirrors the input tree.
+    """
+    enable_legacy_charsets(spark)
+    write_tree(corpus.repair_to_utf8(file_tree(spark, root, suffixes)), out_root)
+
+
+def rewrite_file_tree(spark: SparkSession, root: str, out_root: str, suffixes=(".sql", ".sh", ".properties",
+                                                                              ".conf", ".txt")) -> None:
+    """Apply the configured rewrites to every file under ``root``; write UTF-8 copies under ``out_root``."""
+    enable_legacy_charsets(spark)
+    files = corpus.normalized(file_tree(spark, root, suffixes))
+    write_tree(files.select("path", corpus.rewrite(F.col("text"), LITERAL_REWRITES, REGEX_REWRITES).alias("text")),
+               out_root)
