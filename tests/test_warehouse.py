@@ -10,6 +10,7 @@ import pytest
 from tidemark.operators import warehouse
 from tidemark.operators.warehouse import TargetColumn
 from tidemark.plans.warehouse import SCORE_SOURCES, SCORE_TARGET
+from pyspark.sql import functions as F
 
 SCHEMA = "load_seq bigint, user_id string, score string, deleted string, create_time string"
 
@@ -58,3 +59,30 @@ def test_replacing_final_prefers_time_then_sequence(spark):
     out = {r.user_id: r.score for r in warehouse.replacing_final(
         rows, ["user_id"], ["create_time", "load_seq"], ["score", "create_time", "load_seq"]).collect()}
     assert out == {1: "b", 2: "d"}
+
+
+def test_load_to_shards_writes_every_row_once(spark, sf001, workdir):
+    import os
+
+    from tidemark.plans.warehouse import load_to_shards
+    staged = spark.read.parquet(os.path.join(sf001, "score_rows.parquet"))
+    written = {}
+
+    def write_shard(rows, shard):
+        rows.write.parquet(os.path.join(workdir, f"shard={shard}"))
+        written[shard] = True
+
+    def write_rejects(rows):
+        rows.write.parquet(os.path.join(workdir, "rejects"))
+
+    load_to_shards(staged, SCORE_TARGET, SCORE_SOURCES, write_shard, write_rejects)
+    loaded = spark.read.parquet(os.path.join(workdir, "shard=*"))
+    rejects = spark.read.parquet(os.path.join(workdir, "rejects"))
+    assert sorted(written) == [0, 1, 2, 3]
+    assert loaded.count() + rejects.count() == staged.count()
+    by_shard = None
+    for shard in range(4):
+        part = spark.read.parquet(os.path.join(workdir, f"shard={shard}")).select("user_id", F.lit(shard).alias("s"))
+        by_shard = part if by_shard is None else by_shard.unionByName(part)
+    spread = by_shard.groupBy("user_id").agg(F.count_distinct("s").alias("n"))
+    assert spread.where(F.col("n") > 1).count() == 0

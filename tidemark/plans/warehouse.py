@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import warehouse
 from tidemark.operators.warehouse import TargetColumn
@@ -41,3 +44,27 @@ def versioned_users_final(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = warehouse.loaded(_coerced(spark, base_dir), SCORE_TARGET, keep=("load_seq",))
     return warehouse.replacing_final(rows, ["user_id"], ["create_time", "load_seq"],
                                      ["score", "deleted", "create_time", "load_seq"])
+
+
+def load_to_shards(staged: DataFrame, target: Sequence[TargetColumn], sources: Sequence[str],
+                   write_shard: Callable[[DataFrame, int], None], write_rejects: Callable[[DataFrame], None],
+                   shards: int = SHARDS, key: str | None = None) -> None:
+    """Load staging rows into a sharded warehouse table.
+
+    The target types are checked before any row moves; rows that fail a cast
+    go to ``write_rejects``; every other row goes to the shard its key
+    hashes to, through ``write_shard(rows, shard)`` (for example
+    ``sinks.jdbc.append`` bound to that shard's URL).  Each shard receives
+    all of its rows, the last partial batch included.
+    """
+    warehouse.check_target(target)
+    coerced = warehouse.coerce(staged, sources, target).persist()
+    try:
+        write_rejects(warehouse.quarantined(coerced, staged.columns))
+        rows = warehouse.loaded(coerced, target)
+        shard_key = key or target[0].name
+        rows = rows.withColumn("_shard", warehouse.shard_of(F.col(shard_key), shards))
+        for shard in range(shards):
+            write_shard(rows.where(F.col("_shard") == shard).drop("_shard"), shard)
+    finally:
+        coerced.unpersist()
