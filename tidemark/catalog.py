@@ -29,8 +29,11 @@ JOBS: dict[str, Job] = {
     "rule_routing_stats": changelog.rule_routing_stats,
     "binlog_archive": changelog.binlog_archive,
     "archive_lines_quoted": changelog.archive_lines_quoted,
+    "archive_partition_sizes": changelog.archive_partition_sizes,
+    "rule_snapshot_diff": changelog.rule_snapshot_diff,
     # Replicas
     "binlog_replica_cells": changelog.binlog_replica_cells,
+    "replica_latest_cells": changelog.replica_latest_cells,
     "replica_latest_rows": changelog.replica_latest_rows,
     "replica_with_deletes": changelog.replica_with_deletes,
     "cdc_merge_latest": changelog.cdc_merge_latest,

@@ -83,3 +83,32 @@ def routing_stats(envs: DataFrame, rules: DataFrame) -> DataFrame:
     matched = counted.join(keys, cond, "left")
     return matched.select("snapshot_at", "is_ddl_text", "database", "table",
                           F.coalesce(F.col("routed"), F.lit(False)).alias("routed"), "records")
+
+
+def snapshot_diff(rules: DataFrame) -> DataFrame:
+    """Routing keys each rule version adds or removes relative to the version before it.
+
+    Versions are few (one row each), so their order is computed over a small
+    table; the keys are compared with an equi-join on the previous version.
+    """
+    keys = rules_distinct(rules)
+    versions = snapshot_intervals(rules).select(
+        F.col("valid_from").alias("snapshot_at"),
+        F.lag("valid_from").over(Window.orderBy("valid_from")).alias("previous_at"))
+    current = keys.join(versions, "snapshot_at")
+    prior = keys.select(F.col("snapshot_at").alias("previous_at"), *RULE_KEY)
+    cols = ["previous_at", *RULE_KEY]
+    null_safe = [current[c].eqNullSafe(prior[c]) for c in cols]
+    cond = null_safe[0]
+    for c in null_safe[1:]:
+        cond = cond & c
+    added = (current.where(F.col("previous_at").isNotNull()).join(prior, cond, "left_anti")
+             .select("snapshot_at", *RULE_KEY, F.lit("added").alias("change")))
+    shifted = prior.join(versions.where(F.col("previous_at").isNotNull()), "previous_at")
+    back = [shifted[c].eqNullSafe(keys[c]) for c in RULE_KEY] + [shifted["snapshot_at"] == keys["snapshot_at"]]
+    cond2 = back[0]
+    for c in back[1:]:
+        cond2 = cond2 & c
+    removed = (shifted.join(keys, cond2, "left_anti")
+               .select("snapshot_at", *RULE_KEY, F.lit("removed").alias("change")))
+    return added.unionByName(removed)

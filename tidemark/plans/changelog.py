@@ -132,6 +132,11 @@ def rule_routing_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.routing_stats(parsed_envelopes(spark, base_dir), rules(spark, base_dir))
 
 
+def rule_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routing keys each rule version adds or removes, for auditing rule changes."""
+    return routing.snapshot_diff(rules(spark, base_dir))
+
+
 def routed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change rows of the messages the rule snapshot in effect lets through."""
     routed = routing.route(parsed_envelopes(spark, base_dir), rules(spark, base_dir))
@@ -143,6 +148,14 @@ def binlog_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return cdc.archive_lines(routed_rows(spark, base_dir), ARCHIVE_COLUMNS)
 
 
+def archive_partition_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines and UTF-8 bytes per archive folder, to size part files and spot hot days."""
+    lines = binlog_archive(spark, base_dir)
+    return lines.groupBy("database", "table", "dt").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes"))
+
+
 def archive_lines_quoted(spark: SparkSession, base_dir: str) -> DataFrame:
     """The archive with CSV quoting, so every value survives a round trip."""
     return cdc.archive_lines(routed_rows(spark, base_dir), ARCHIVE_COLUMNS, quoted=True)
@@ -166,6 +179,11 @@ def binlog_replica_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return user_cells(spark, base_dir).select(*replica.CELL_COLUMNS)
 
 
+def replica_latest_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest value and version of every member.user_info cell."""
+    return replica.latest_cells(user_cells(spark, base_dir, dedupe=False))
+
+
 def replica_latest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The member.user_info replica as readers see it.
 
