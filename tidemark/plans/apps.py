@@ -9,7 +9,7 @@ from tidemark.sources.tables import read_table
 
 
 def app_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "app_messages")
+    return read_table(spark, base_dir, "app_messages", spread=True)
 
 
 def nested_event_table(spark: SparkSession, base_dir: str) -> DataFrame:

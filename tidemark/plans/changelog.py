@@ -29,7 +29,7 @@ USER_HISTORY_COLUMNS = ("name", "age", "sex", "addr")
 
 
 def raw_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "binlog_raw")
+    return read_table(spark, base_dir, "binlog_raw", spread=True)
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ PLACEHOLDER_VALUES = {
 
 def script_files(spark: SparkSession, base_dir: str) -> DataFrame:
     enable_legacy_charsets(spark)
-    return read_table(spark, base_dir, "source_files")
+    return read_table(spark, base_dir, "source_files", spread=True)
 
 
 def corpus_charsets(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ BOX = (5000.0, 7000.0, 7000.0, 9000.0)
 
 
 def geometries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spatial.geometry_table(read_table(spark, base_dir, "geo_features"))
+    return spatial.geometry_table(read_table(spark, base_dir, "geo_features", spread=True))
 
 
 def positions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from tidemark.sources.tables import read_table
 
 def behavior_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Behaviour records with redelivered copies removed."""
-    return cdc.distinct_records(read_table(spark, base_dir, "behavior_log"), traffic.RECORD_KEY)
+    return cdc.distinct_records(read_table(spark, base_dir, "behavior_log", spread=True), traffic.RECORD_KEY)
 
 
 def counted_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Countable records; copies are removed after parsing, so only parsed fields are shuffled."""
-    raw = read_table(spark, base_dir, "behavior_log")
+    raw = read_table(spark, base_dir, "behavior_log", spread=True)
     return cdc.distinct_records(traffic.counted(raw), traffic.RECORD_KEY)
 
 
@@ -41,5 +41,5 @@ def heavy_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def behavior_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Behaviour records the traffic job cannot count, with the reason."""
-    raw = read_table(spark, base_dir, "behavior_log")
+    raw = read_table(spark, base_dir, "behavior_log", spread=True)
     return cdc.distinct_records(traffic.behavior_rejects(raw), traffic.RECORD_KEY)

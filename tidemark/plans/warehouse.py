@@ -19,7 +19,7 @@ SHARDS = 4
 
 
 def _coerced(spark: SparkSession, base_dir: str, keep_nulls: bool = False) -> DataFrame:
-    staged = read_table(spark, base_dir, "score_rows")
+    staged = read_table(spark, base_dir, "score_rows", spread=True)
     return warehouse.coerce(staged, SCORE_SOURCES, SCORE_TARGET, keep_nulls=keep_nulls)
 
 
