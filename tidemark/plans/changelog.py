@@ -56,8 +56,12 @@ def changes(spark: SparkSession, base_dir: str, dedupe: bool = True, where=None)
 
 
 def cdc_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The parsed change log: one typed envelope row per distinct record."""
-    return parsed_envelopes(spark, base_dir).select(*ENVELOPE_COLUMNS)
+    """The parsed change log: one typed envelope row per distinct record.
+
+    Every field is kept here, so copies are removed before parsing: the
+    shuffle then carries the compact message text rather than parsed maps.
+    """
+    return cdc.envelopes(records(spark, base_dir)).select(*ENVELOPE_COLUMNS)
 
 
 def cdc_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
