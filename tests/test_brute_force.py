@@ -341,3 +341,36 @@ def test_occupancy_and_clusters_follow_their_pairs(spark, base):
     for z in clusters:
         members[find(z)].append(z)
     assert clusters == {z: (min(m), len(m)) for m in members.values() for z in m}
+
+
+def test_envelopes_and_change_rows(spark, base):
+    envs = brute.envelopes(base)
+    want = {(e["topic"], e["kafka_partition"], e["kafka_offset"]):
+            (e["id"], e["database"], e["table"], e["es"], e["ts"], e["type"], e["is_ddl"],
+             None if e["data"] is None else len(e["data"]), e["data"]) for e in envs}
+    got = {(r.topic, r.kafka_partition, r.kafka_offset):
+           (r.id, r.database, r.table, r.es, r.ts, r.type, r.is_ddl, r.n_rows,
+            None if r.data is None else [None if m is None else dict(m) for m in r.data])
+           for r in JOBS["cdc_envelopes"](spark, base).collect()}
+    assert got == want
+    distinct = {(r["topic"], r["kafka_partition"], r["kafka_offset"]) for r in brute.table(base, "binlog_raw")}
+    rejected = {(r.topic, r.kafka_partition, r.kafka_offset) for r in JOBS["cdc_rejects"](spark, base).collect()}
+    assert rejected | set(got) == distinct and not rejected & set(got)
+    want_rows = sorted(((c["topic"], c["kafka_partition"], c["kafka_offset"], c["pos"]), tuple(sorted(c["row"].items(),
+                        key=repr))) for c in brute.change_rows(envs))
+    got_rows = sorted(((r.topic, r.kafka_partition, r.kafka_offset, r.pos), tuple(sorted(r.row.items(), key=repr)))
+                      for r in JOBS["change_rows"](spark, base).collect())
+    assert got_rows == want_rows
+
+
+def test_replica_cells(spark, base):
+    want = []
+    for c in brute.change_rows(brute.envelopes(base)):
+        if c["is_ddl"] is not False or c["database"] != "member" or c["table"] != "user_info" or c["es"] is None:
+            continue
+        row = c["row"]
+        key = "_".join(row.get(k) if row.get(k) is not None else "null" for k in ("id", "name", "sex"))
+        for q in ("name", "sex"):
+            want.append((key, "cf", q, row.get(q), c["es"], c["ts"], c["id"], c["pos"], c["type"]))
+    got = [tuple(r) for r in JOBS["binlog_replica_cells"](spark, base).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
