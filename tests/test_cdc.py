@@ -97,3 +97,19 @@ def test_copies_count_once(spark):
     doubled = recs.unionByName(recs)
     assert cdc.envelopes(cdc.distinct_records(doubled)).count() == 1
     assert doubled.count() == 2
+
+
+def test_event_day_in_another_zone(spark):
+    rows = cdc.change_rows(cdc.envelopes(_records(spark, [_msg(es=1592431200000)])))  # 2020-06-17 22:00 UTC
+    assert {r.dt for r in cdc.archive_lines(rows, ["id"]).collect()} == {"20200617"}
+    assert {r.dt for r in cdc.archive_lines(rows, ["id"], zone="Asia/Shanghai").collect()} == {"20200618"}
+
+
+def test_lookup_join_with_composite_keys(spark):
+    from tidemark.operators.enrich import lookup_join_sql
+    stream = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z"), (None, 1, "n")],
+                                   "k1 string, k2 int, v string")
+    dim = spark.createDataFrame([("a", 1, "A1"), ("a", 1, "A1bis"), ("b", 2, "B2")], "d1 string, d2 int, name string")
+    got = sorted(tuple(r) for r in lookup_join_sql(spark, stream, dim, ["k1", "k2"], ["d1", "d2"], ["v"], ["name"])
+                 .collect())
+    assert got == [("x", "A1"), ("x", "A1bis")]

@@ -88,16 +88,25 @@ def change_rows(envs: DataFrame, passthrough: Sequence[str] = ()) -> DataFrame:
                     "es", "ts", "type", F.timestamp_millis("es").alias("event_time"), "row", *keep))
 
 
-def day_bucket(database: Column, table: Column, es: Column) -> Column:
-    """``database/table/dt=yyyyMMdd`` by the UTC day of ``es``, or the failed folder."""
-    day = F.date_format(F.timestamp_millis(es), "yyyyMMdd")
+def _day(es: Column, zone: str) -> Column:
+    instant = F.timestamp_millis(es)
+    local = instant if zone == "UTC" else F.from_utc_timestamp(instant, zone)
+    return F.date_format(local, "yyyyMMdd")
+
+
+def day_bucket(database: Column, table: Column, es: Column, zone: str = "UTC") -> Column:
+    """``database/table/dt=yyyyMMdd`` by the day of ``es`` in ``zone``, or the failed folder.
+
+    The session runs in UTC, so the default needs no conversion.
+    """
+    day = _day(es, zone)
     bucket = F.concat(database, F.lit("/"), table, F.lit("/dt="), day)
     return F.coalesce(bucket, F.lit(FAILED_BUCKET))
 
 
-def event_day(es: Column) -> Column:
-    """The ``dt`` partition value of an archived change."""
-    return F.coalesce(F.date_format(F.timestamp_millis(es), "yyyyMMdd"), F.lit(FAILED_BUCKET))
+def event_day(es: Column, zone: str = "UTC") -> Column:
+    """The ``dt`` partition value of an archived change: its day in ``zone``."""
+    return F.coalesce(_day(es, zone), F.lit(FAILED_BUCKET))
 
 
 def record_buckets(records: DataFrame) -> DataFrame:
@@ -118,7 +127,7 @@ def _line_values(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     return values
 
 
-def archive_lines(rows: DataFrame, columns: Sequence[str], quoted: bool = False) -> DataFrame:
+def archive_lines(rows: DataFrame, columns: Sequence[str], quoted: bool = False, zone: str = "UTC") -> DataFrame:
     """Render change rows as ``id,database,table,es,ts,type,<columns>`` lines.
 
     Unquoted lines print a missing value as ``null`` and do not escape commas,
@@ -130,4 +139,4 @@ def archive_lines(rows: DataFrame, columns: Sequence[str], quoted: bool = False)
         line = F.concat_ws(",", *[csv_field(v) for v in values])
     else:
         line = F.concat_ws(",", *[null_text(v) for v in values])
-    return rows.select("database", "table", event_day(F.col("es")).alias("dt"), line.alias("line"))
+    return rows.select("database", "table", event_day(F.col("es"), zone).alias("dt"), line.alias("line"))
