@@ -52,19 +52,21 @@ def in_box(positions: DataFrame, min_x: float, min_y: float, max_x: float, max_y
                            & (F.col("y") >= min_y) & (F.col("y") < max_y))
 
 
-def contains_pairs(zone_geoms: DataFrame, positions: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """``(feature_id, pos_id)`` for every position strictly inside a zone.
+def contains_pairs(zone_geoms: DataFrame, positions: DataFrame, cell: float = DEFAULT_CELL,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(feature_id, pos_id, *keep)`` for every position strictly inside a zone.
 
     Zone cells are broadcast when their count allows; positions then never
     shuffle.  A point lies in exactly one cell, so each pair appears once.
+    ``keep`` carries position columns along, so callers need no second join.
     """
     zc = broadcast_if_small(_cells(zone_geoms, cell, "feature_id", "rings"))
     pts = (positions.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-           .select("pos_id", F.struct("x", "y").alias("pt"), *cell_of(F.col("x"), F.col("y"), cell)))
+           .select("pos_id", *keep, F.struct("x", "y").alias("pt"), *cell_of(F.col("x"), F.col("y"), cell)))
     cand = pts.join(zc, ["cx", "cy"]).where(
         (F.col("pt.x") > F.col("min_x")) & (F.col("pt.x") < F.col("max_x"))
         & (F.col("pt.y") > F.col("min_y")) & (F.col("pt.y") < F.col("max_y")))
-    return cand.where(F.expr(polygon_interior_sql("rings", "pt"))).select("feature_id", "pos_id")
+    return cand.where(F.expr(polygon_interior_sql("rings", "pt"))).select("feature_id", "pos_id", *keep)
 
 
 def _box_pairs(left: DataFrame, right: DataFrame, cell: float, left_id: str, right_id: str,

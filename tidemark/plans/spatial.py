@@ -57,10 +57,9 @@ def zone_overlap_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def zone_occupancy_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position reports and distinct vehicles inside each zone per hour."""
-    pos = positions(spark, base_dir)
-    pairs = spatial.contains_pairs(spatial.zones(geometries(spark, base_dir)), pos)
-    joined = pairs.join(pos.select("pos_id", "plate_num", "ts"), "pos_id")
-    return (joined.groupBy("feature_id", F.date_trunc("hour", "ts").alias("hour"))
+    pairs = spatial.contains_pairs(spatial.zones(geometries(spark, base_dir)), positions(spark, base_dir),
+                                   keep=("plate_num", "ts"))
+    return (pairs.groupBy("feature_id", F.date_trunc("hour", "ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("positions"), F.count_distinct("plate_num").alias("vehicles")))
 
 
