@@ -1,4 +1,4 @@
-"""Area of overlap between polygons with holes, for the zone-overlap test.
+"""Plain-Python area of overlap between polygons with holes, a reference for the SQL version.
 
 Rings are lists of ``[x, y]`` pairs, closed (last equals first); the first
 ring is the shell and the others are holes inside it.  The intersection area
@@ -109,8 +109,3 @@ def polygons_overlap(a, b) -> bool | None:
     eps = AREA_TOLERANCE * max(area_a, area_b, 1.0)
     return shared > eps and shared < area_a - eps and shared < area_b - eps
 
-
-def overlap_flags(a, b):
-    """Vectorised entry point for a pandas UDF: one flag per pair of polygons."""
-    import pandas as pd
-    return pd.Series([polygons_overlap(x, y) for x, y in zip(a, b)], dtype="boolean")

@@ -6,7 +6,6 @@ import pytest
 
 from tidemark.catalog import JOBS
 
-PANDAS_JOBS = {"zone_overlaps_zones", "zone_overlap_clusters"}
 CHECKPOINTED = {"ordered_replica_panes", "ordered_replica_late_rows", "late_arrival_classes", "window_summary",
                 "ordered_replica_latest_cells", "user_history_versions", "zone_overlap_clusters"}
 
@@ -41,7 +40,7 @@ def test_spatial_joins_are_equi_joins_on_cells(spark, sf0001, name):
 SHARED = {"heavy_users_approx"}
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - PANDAS_JOBS - SHARED - {"sql_script_submit"}))
+@pytest.mark.parametrize("name", sorted(set(JOBS) - SHARED - {"sql_script_submit"}))
 def test_jobs_stay_in_the_jvm_and_parse_once(spark, sf0001, name):
     plan = _plan(JOBS[name](spark, sf0001))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan

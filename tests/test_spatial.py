@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from tidemark.functions.planar import polygons_overlap
+from tests.planar_reference import polygons_overlap
 from tidemark.operators import spatial
 from tidemark.plans import spatial as plans
 
@@ -109,3 +109,43 @@ def test_table_contains_equals_brute_force(spark, data_dir, scale):
            .select("pos_id", "x", "y").collect()]
     want = {(fid, pid) for fid, rings in zones for pid, x, y in pts if _contains(rings, x, y)}
     assert got == want
+
+
+def _shape(rnd, fid):
+    x, y = rnd.randint(0, 60), rnd.randint(0, 60)
+    w, h = rnd.randint(2, 30), rnd.randint(2, 30)
+    kind = rnd.choice(["rect", "diamond", "triangle", "holed"])
+    if kind == "rect":
+        rings = [[(x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y)]]
+    elif kind == "diamond":
+        rings = [[(x, y + h), (x + w, y), (x + 2 * w, y + h), (x + w, y + 2 * h), (x, y + h)]]
+    elif kind == "triangle":
+        rings = [[(x, y), (x + w, y), (x, y + h), (x, y)]]
+    else:
+        w, h = max(w, 6), max(h, 6)
+        rings = [[(x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y)],
+                 [(x + 2, y + 2), (x + w - 2, y + 2), (x + w - 2, y + h - 2), (x + 2, y + h - 2), (x + 2, y + 2)]]
+    wkt = "POLYGON (" + ", ".join("(" + ", ".join(f"{a} {b}" for a, b in r) + ")" for r in rings) + ")"
+    return fid, rings, wkt
+
+
+def test_sql_overlaps_match_python_reference(spark):
+    rnd = random.Random(5)
+    shapes = [_shape(rnd, i) for i in range(1, 61)]
+    shapes.append((61, shapes[0][1], shapes[0][2]))  # an equal copy
+    feats = spark.createDataFrame([(fid, "zone", wkt) for fid, _, wkt in shapes],
+                                  "feature_id bigint, layer string, wkt string")
+    zones = spatial.zones(spatial.geometry_table(feats))
+    got = {(r.zone_a, r.zone_b) for r in spatial.overlaps_pairs(zones, cell=8.0).collect()}
+    want = {(a, b) for a, ra, _ in shapes for b, rb, _ in shapes
+            if a < b and polygons_overlap([[list(p) for p in r] for r in ra], [[list(p) for p in r] for r in rb])}
+    assert got == want and len(want) > 10
+
+
+def test_table_overlaps_match_python_reference(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.1")
+    zones = [(g.feature_id, [[[p.x, p.y] for p in ring] for ring in g.rings])
+             for g in spatial.zones(plans.geometries(spark, base)).collect()]
+    got = {(r.zone_a, r.zone_b) for r in plans.zone_overlaps_zones(spark, base).collect()}
+    want = {(a, b) for a, ra in zones for b, rb in zones if a < b and polygons_overlap(ra, rb)}
+    assert got == want

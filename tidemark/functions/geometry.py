@@ -126,3 +126,92 @@ def grid_cells(min_x: Column, min_y: Column, max_x: Column, max_y: Column, cell:
 
 def cell_of(x: Column, y: Column, cell: float) -> list[Column]:
     return [F.floor(x / cell).alias("cx"), F.floor(y / cell).alias("cy")]
+
+
+# Overlap of polygons by area: rings are clipped against each other
+# (Sutherland-Hodgman, which needs a convex clipping ring) and holes are
+# handled by inclusion-exclusion over every shell/hole pair.
+
+_POINT_ARRAY = "array<struct<x:double,y:double>>"
+
+
+def _side(a: str, b: str, p: str) -> str:
+    return f"(({b}.x - {a}.x) * ({p}.y - {a}.y) - ({b}.y - {a}.y) * ({p}.x - {a}.x))"
+
+
+def _open_ring(ring: str) -> str:
+    return f"slice({ring}, 1, size({ring}) - 1)"
+
+
+def _bind(expr: str, name: str, body: str, zero: str = "CAST(0.0 AS DOUBLE)") -> str:
+    """SQL: evaluate ``expr`` once, call it ``name`` inside ``body`` (a one-element aggregate)."""
+    return f"aggregate(array({expr}), {zero}, (unused_{name}, {name}) -> {body})"
+
+
+def shoelace_sql(points: str) -> str:
+    """SQL: twice the signed area of an open ring given as a variable or column name."""
+    nxt = f"element_at({points}, CASE WHEN sh_i = size({points}) THEN 1 ELSE sh_i + 1 END)"
+    cur = f"element_at({points}, sh_i)"
+    return (f"CASE WHEN size({points}) = 0 THEN CAST(0.0 AS DOUBLE) ELSE "
+            f"aggregate(sequence(1, size({points})), CAST(0.0 AS DOUBLE), (sh_acc, sh_i) -> "
+            f"sh_acc + {cur}.x * {nxt}.y - {nxt}.x * {cur}.y) END")
+
+
+def ring_area_sql(ring: str) -> str:
+    """SQL: area of a closed ring."""
+    return _bind(_open_ring(ring), "ra_pts", f"abs({shoelace_sql('ra_pts')}) / 2")
+
+
+def convex_sql(ring: str) -> str:
+    """SQL: the closed ring turns the same way at every vertex (collinear vertices allowed)."""
+    a = "element_at(cv_pts, cv_i)"
+    b = "element_at(cv_pts, (cv_i % size(cv_pts)) + 1)"
+    c = "element_at(cv_pts, ((cv_i + 1) % size(cv_pts)) + 1)"
+    cross = f"(({b}.x - {a}.x) * ({c}.y - {b}.y) - ({b}.y - {a}.y) * ({c}.x - {b}.x))"
+    crosses = f"transform(sequence(1, size(cv_pts)), cv_i -> {cross})"
+    test = f"(forall({crosses}, cv_v -> cv_v >= 0) OR forall({crosses}, cv_v -> cv_v <= 0))"
+    return _bind(_open_ring(ring), "cv_pts", test, zero="false")
+
+
+def _clip_sql(subject: str, clipper: str) -> str:
+    """SQL: the part of closed ring ``subject`` inside closed convex ring ``clipper``, as an open ring."""
+    orient = _bind(_open_ring(clipper), "or_pts", shoelace_sql("or_pts"))
+    ccw = f"CASE WHEN {orient} < 0 THEN reverse({clipper}) ELSE {clipper} END"
+    a, b = "element_at(cl_ring, cl_k)", "element_at(cl_ring, cl_k + 1)"
+    pairs = ("transform(sequence(1, size(cl_acc)), cl_i -> named_struct("
+             "'c', element_at(cl_acc, cl_i), "
+             "'p', element_at(cl_acc, CASE WHEN cl_i = 1 THEN size(cl_acc) ELSE cl_i - 1 END)))")
+    sided = (f"transform({pairs}, cl_q -> named_struct('c', cl_q.c, 'p', cl_q.p, "
+             f"'sc', {_side(a, b, 'cl_q.c')}, 'sp', {_side(a, b, 'cl_q.p')}))")
+    cut = ("named_struct('x', cl_w.p.x + (cl_w.sp / (cl_w.sp - cl_w.sc)) * (cl_w.c.x - cl_w.p.x), "
+           "'y', cl_w.p.y + (cl_w.sp / (cl_w.sp - cl_w.sc)) * (cl_w.c.y - cl_w.p.y))")
+    step = (f"flatten(transform({sided}, cl_w -> CASE "
+            f"WHEN cl_w.sc >= 0 AND cl_w.sp >= 0 THEN array(cl_w.c) "
+            f"WHEN cl_w.sc >= 0 THEN array({cut}, cl_w.c) "
+            f"WHEN cl_w.sp >= 0 THEN array({cut}) "
+            f"ELSE CAST(array() AS {_POINT_ARRAY}) END))")
+    body = f"CASE WHEN size(cl_acc) = 0 THEN cl_acc ELSE {step} END"
+    loop = f"aggregate(sequence(1, size(cl_ring) - 1), {_open_ring(subject)}, (cl_acc, cl_k) -> {body})"
+    return _bind(ccw, "cl_ring", loop, zero=f"CAST(array() AS {_POINT_ARRAY})")
+
+
+def ring_overlap_area_sql(r: str, s: str) -> str:
+    """SQL: area shared by two closed rings; null when neither is convex."""
+    by_s = _bind(_clip_sql(r, s), "ov_pts", f"abs({shoelace_sql('ov_pts')}) / 2")
+    by_r = _bind(_clip_sql(s, r), "ov_pts", f"abs({shoelace_sql('ov_pts')}) / 2")
+    return f"CASE WHEN {convex_sql(s)} THEN {by_s} WHEN {convex_sql(r)} THEN {by_r} END"
+
+
+def polygon_area_sql(rings: str) -> str:
+    """SQL: shell area minus hole areas."""
+    holes = (f"aggregate(slice({rings}, 2, size({rings})), CAST(0.0 AS DOUBLE), "
+             f"(pa_acc, pa_h) -> pa_acc + {ring_area_sql('pa_h')})")
+    return f"({ring_area_sql(f'element_at({rings}, 1)')} - {holes})"
+
+
+def overlap_area_sql(a: str, b: str) -> str:
+    """SQL: area of the intersection of two polygons with holes (inclusion-exclusion)."""
+    term = (f"CASE WHEN (oa_i = 1) = (ob_j = 1) THEN 1.0 ELSE -1.0 END * "
+            f"{ring_overlap_area_sql(f'element_at({a}, oa_i)', f'element_at({b}, ob_j)')}")
+    return (f"aggregate(sequence(1, size({a})), CAST(0.0 AS DOUBLE), (oa_acc, oa_i) -> oa_acc + "
+            f"aggregate(sequence(1, size({b})), CAST(0.0 AS DOUBLE), (ob_acc, ob_j) -> ob_acc + {term}))")

@@ -12,13 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.functions.geometry import (bounds, cell_of, grid_cells, line_meets_polygon_sql, parse_wkt,
-                                         polygon_interior_sql)
-from tidemark.functions import planar
+from tidemark.functions.geometry import (bounds, cell_of, grid_cells, line_meets_polygon_sql, overlap_area_sql,
+                                         parse_wkt, polygon_area_sql, polygon_interior_sql)
 from tidemark.operators.joins import broadcast_if_small
-from tidemark.session import ensure_checkpoint_dir, shipped
+from tidemark.session import ensure_checkpoint_dir
 
 # Side of a grid cell in map units.
 DEFAULT_CELL = 500.0
@@ -91,26 +89,30 @@ def intersects_pairs(zone_geoms: DataFrame, route_geoms: DataFrame, cell: float
     return cand.where(F.expr(line_meets_polygon_sql("line", "rings"))).select("zone_id", "route_id")
 
 
-POINTS = T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))
-
-
-def _as_lists(rings):
-    return F.transform(rings, lambda r: F.transform(r, lambda p: F.array(p["x"], p["y"])))
+# Relative area below which an intersection counts as empty.
+AREA_TOLERANCE = 1e-9
 
 
 def overlaps_pairs(zone_geoms: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     """``(zone_a, zone_b)``, ``zone_a < zone_b``, whose interiors meet while neither covers the other.
 
-    Candidate pairs come from the grid join; the area test runs in an
-    Arrow-batched pandas UDF on the candidates only.
+    Candidate pairs come from the grid join.  The shared area is computed by
+    clipping ring against ring (the clipping ring must be convex; a pair
+    where neither is convex gets no decision) with holes handled by
+    inclusion-exclusion; the pair overlaps when the shared area is positive
+    and smaller than each polygon's own area.
     """
-    flags = F.pandas_udf(shipped(planar).overlap_flags, T.BooleanType())
-    geoms = zone_geoms.withColumn("pts", _as_lists(F.col("rings")))
-    left = geoms.select("feature_id", "pts", *BOX)
-    right = geoms.select("feature_id", F.col("pts").alias("pts_b"), *BOX)
-    cand = _box_pairs(left, right, cell, "zone_a", "zone_b", ("pts",), ("pts_b",))
+    geoms = zone_geoms.select("feature_id", "rings", *BOX)
+    right = geoms.withColumnRenamed("rings", "rings_b")
+    cand = _box_pairs(geoms, right, cell, "zone_a", "zone_b", ("rings",), ("rings_b",))
     cand = cand.where(F.col("zone_a") < F.col("zone_b"))
-    return cand.where(flags(F.col("pts"), F.col("pts_b"))).select("zone_a", "zone_b")
+    measured = cand.select("zone_a", "zone_b",
+                           F.expr(overlap_area_sql("rings", "rings_b")).alias("shared"),
+                           F.expr(polygon_area_sql("rings")).alias("area_a"),
+                           F.expr(polygon_area_sql("rings_b")).alias("area_b"))
+    eps = F.lit(AREA_TOLERANCE) * F.greatest("area_a", "area_b", F.lit(1.0))
+    return measured.where((F.col("shared") > eps) & (F.col("shared") < F.col("area_a") - eps)
+                          & (F.col("shared") < F.col("area_b") - eps)).select("zone_a", "zone_b")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
