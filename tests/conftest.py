@@ -49,3 +49,13 @@ def rows(df, order=None):
     """Collect as sorted tuples for order-insensitive comparison."""
     out = [tuple(r) for r in df.collect()]
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def physical_plan(df) -> str:
+    """The physical plan text as ``DataFrame.explain`` prints it."""
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

@@ -11,6 +11,7 @@ import json
 from datetime import datetime
 
 from tidemark.operators import cdc
+from tests.conftest import physical_plan
 
 ES = 1592381570000  # 2020-06-17 08:12:50 UTC
 
@@ -87,7 +88,7 @@ def test_quoted_lines_round_trip(spark):
 
 def test_parse_happens_once(spark):
     envs = cdc.envelopes(_records(spark, [_msg()]))
-    plan = envs._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(envs)
     assert plan.count("from_json") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from tidemark.catalog import JOBS
+from tests.conftest import physical_plan
 
 CHECKPOINTED = {"ordered_replica_panes", "ordered_replica_late_rows", "late_arrival_classes", "window_summary",
                 "ordered_replica_latest_cells", "user_history_versions", "zone_overlap_clusters"}
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 def test_box_filter_reaches_the_scan(spark, sf0001):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from tidemark.operators import routing
+from tests.conftest import physical_plan
 
 ENV_SCHEMA = "kafka_offset bigint, kafka_ts timestamp, is_ddl_text string, database string, table string"
 RULE_SCHEMA = "id bigint, isddl string, db_name string, table_name string, snapshot_at timestamp"
@@ -50,5 +51,5 @@ def test_rules_distinct_keeps_exact_values(spark):
 def test_route_plan_broadcasts_rules(spark):
     rules = spark.createDataFrame([(1, "false", "db", "a", datetime(2026, 10, 5))], RULE_SCHEMA)
     envs = spark.createDataFrame([(0, datetime(2026, 10, 5), "false", "db", "a")], ENV_SCHEMA)
-    plan = routing.route(envs, rules)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(routing.route(envs, rules))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan

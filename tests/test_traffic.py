@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from tidemark.operators import traffic
+from tests.conftest import physical_plan
 
 
 def _records(spark, values):
@@ -32,5 +33,5 @@ def test_heavy_users_threshold(spark):
 
 
 def test_parse_once(spark):
-    plan = traffic.counted(_records(spark, ["{}"]))._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(traffic.counted(_records(spark, ["{}"])))
     assert plan.count("from_json") == 1
