@@ -149,3 +149,12 @@ def test_table_overlaps_match_python_reference(spark, data_dir):
     got = {(r.zone_a, r.zone_b) for r in plans.zone_overlaps_zones(spark, base).collect()}
     want = {(a, b) for a, ra in zones for b, rb in zones if a < b and polygons_overlap(ra, rb)}
     assert got == want
+
+
+def test_components_on_a_long_chain(spark):
+    n = 40
+    nodes = spark.createDataFrame([(i,) for i in range(n)], "feature_id bigint")
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1)] + [(100, 101)], "zone_a bigint, zone_b bigint")
+    nodes = nodes.unionByName(spark.createDataFrame([(100,), (101,)], "feature_id bigint"))
+    labels = {r.feature_id: r.cluster_id for r in spatial.connected_components(nodes, edges).collect()}
+    assert all(labels[i] == 0 for i in range(n)) and labels[100] == labels[101] == 100

@@ -118,8 +118,10 @@ def overlaps_pairs(zone_geoms: DataFrame, cell: float = DEFAULT_CELL) -> DataFra
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(feature_id, cluster_id)``: the smallest node id reachable through ``edges``.
 
-    Labels spread along edges one hop per round until no label changes;
-    every round is checkpointed so the plan stays short and a lost executor
+    Each round a node takes the smallest label among itself and its
+    neighbours, then jumps to its label's own label (pointer jumping), so
+    labels travel along a chain in a logarithmic number of rounds.  Every
+    round is checkpointed so the plan stays short and a lost executor
     recomputes only the last round.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
@@ -131,9 +133,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         offered = (both.join(labels, both["src"] == labels["feature_id"])
                    .groupBy("dst").agg(F.min("cluster_id").alias("offer")))
-        nxt = (labels.join(offered, labels["feature_id"] == offered["dst"], "left")
-               .select("feature_id", F.least("cluster_id", F.coalesce("offer", "cluster_id")).alias("cluster_id"),
-                       (F.col("offer") < F.col("cluster_id")).alias("_moved"))
+        hop = labels.select(F.col("feature_id").alias("via"), F.col("cluster_id").alias("jump"))
+        step = (labels.join(offered, labels["feature_id"] == offered["dst"], "left")
+                .join(hop, labels["cluster_id"] == hop["via"], "left"))
+        best = F.least("cluster_id", F.coalesce("offer", "cluster_id"), F.coalesce("jump", "cluster_id"))
+        nxt = (step.select("feature_id", best.alias("cluster_id"), (best < F.col("cluster_id")).alias("_moved"))
                .checkpoint())
         if nxt.where(F.col("_moved")).limit(1).count() == 0:
             return nxt.drop("_moved")
