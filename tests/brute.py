@@ -61,6 +61,8 @@ def envelopes(base):
             continue
         flag = scalar_text(obj.get("isDdl"))
         data = obj.get("data")
+        if not isinstance(data, list) or not all(e is None or isinstance(e, dict) for e in data):
+            data = None
         rows = None if data is None else [None if e is None else {k: scalar_text(v) for k, v in e.items()}
                                            for e in data]
         out.append({**r, "id": as_bigint(obj.get("id")), "database": scalar_text(obj.get("database")),

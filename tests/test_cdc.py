@@ -114,3 +114,13 @@ def test_lookup_join_with_composite_keys(spark):
     got = sorted(tuple(r) for r in lookup_join_sql(spark, stream, dim, ["k1", "k2"], ["d1", "d2"], ["v"], ["name"])
                  .collect())
     assert got == [("x", "A1"), ("x", "A1bis")]
+
+
+def test_field_of_unexpected_type_keeps_the_message(spark):
+    values = ['{"id": 7, "database": "d", "table": "t", "data": "oops", "isDdl": false}',
+              '{"id": 8, "database": "d", "table": "t", "data": [{"a": "1"}], "mysqlType": [1]}']
+    recs = _records(spark, values)
+    envs = {r.kafka_offset: r for r in cdc.envelopes(recs).collect()}
+    assert envs[0].id == 7 and envs[0].data is None and envs[0].is_ddl is False
+    assert envs[1].id == 8 and envs[1].n_rows == 1
+    assert cdc.rejects(recs).count() == 0

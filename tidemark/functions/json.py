@@ -59,13 +59,18 @@ def object_reject_reason(value: Column, parsed: Column) -> Column:
     """Why a message is not a usable JSON object, or null when it is.
 
     ``null`` for a null value, ``empty`` for the empty string, ``malformed``
-    for text that is not one complete JSON object.
+    for text that is not one complete JSON object.  A field of an unexpected
+    type (an object where a list is declared, say) also flags the parse; such
+    a message is still an object, kept with that field null, which the extra
+    key listing below confirms for those rare rows only.
     """
     trimmed = F.trim(value)
     complete = trimmed.startswith("{") & trimmed.endswith("}")
+    flagged = parsed[CORRUPT].isNotNull()
     return (F.when(value.isNull(), F.lit("null"))
             .when(value == "", F.lit("empty"))
-            .when(parsed.isNull() | parsed[CORRUPT].isNotNull() | ~complete, F.lit("malformed")))
+            .when(parsed.isNull() | ~complete, F.lit("malformed"))
+            .when(flagged & F.json_object_keys(value).isNull(), F.lit("malformed")))
 
 
 def digits_to_bigint(text: Column) -> Column:
