@@ -53,3 +53,14 @@ def test_route_plan_broadcasts_rules(spark):
     envs = spark.createDataFrame([(0, datetime(2026, 10, 5), "false", "db", "a")], ENV_SCHEMA)
     plan = physical_plan(routing.route(envs, rules))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_snapshot_as_of_join_matches_broadcast_path(spark, sf001):
+    from tidemark.plans import changelog
+    envs = changelog.parsed_envelopes(spark, sf001)
+    rules = changelog.rules(spark, sf001)
+    broadcast = sorted((tuple(r) for r in routing.routing_stats(envs, rules).collect()), key=repr)
+    as_of = sorted((tuple(r) for r in routing.routing_stats(envs, rules, max_broadcast=0).collect()), key=repr)
+    assert as_of == broadcast
+    plan = physical_plan(routing.with_snapshot(envs, rules, max_broadcast=0))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan

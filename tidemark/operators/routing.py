@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from tidemark.operators.scan import preceding_max
 
 RULE_KEY = ("isddl", "db_name", "table_name")
 
@@ -54,25 +55,39 @@ def route(envs: DataFrame, rules: DataFrame, arrival: str = "kafka_ts") -> DataF
     return envs.join(live, cond, "left_semi")
 
 
-def with_snapshot(envs: DataFrame, rules: DataFrame, arrival: str = "kafka_ts") -> DataFrame:
+def with_snapshot(envs: DataFrame, rules: DataFrame, arrival: str = "kafka_ts",
+                  max_broadcast: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add ``snapshot_at``: the rule version in effect at each message's arrival.
 
-    The interval table has one row per version, so it is broadcast and the
-    range condition is checked locally on every task.
+    With few versions the interval table is broadcast and the range
+    condition is checked locally on every task.  Beyond ``max_broadcast``
+    versions this becomes an as-of join: versions and messages are put in
+    one time order (a version before messages of the same instant) and each
+    message takes the running maximum of version times before it, computed
+    by a range-chunked scan.
     """
-    intervals = broadcast_if_small(snapshot_intervals(rules))
-    cond = _in_interval(envs[arrival], intervals["valid_from"], intervals["valid_to"])
-    joined = envs.join(intervals, cond, "left")
-    return joined.drop("valid_to").withColumnRenamed("valid_from", "snapshot_at")
-
-
-def routing_stats(envs: DataFrame, rules: DataFrame) -> DataFrame:
+    intervals = snapshot_intervals(rules)
+    if intervals.limit(max_broadcast + 1).count() <= max_broadcast:
+        small = F.broadcast(intervals)
+        cond = _in_interval(envs[arrival], small["valid_from"], small["valid_to"])
+        joined = envs.join(small, cond, "left")
+        return joined.drop("valid_to").withColumnRenamed("valid_from", "snapshot_at")
+    versions = intervals.select(F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"),
+                                F.col("valid_from").alias("_version"))
+    messages = envs.withColumn("_t", F.col(arrival)).withColumn("_kind", F.lit(1))
+    both = messages.unionByName(versions, allowMissingColumns=True)
+    order = ["_t", "_kind", "topic", "kafka_partition", "kafka_offset"]
+    scanned = preceding_max(both, order, "_version", "snapshot_at")
+    return scanned.where(F.col("_kind") == 1).drop("_t", "_kind", "_version")
+
+
+def routing_stats(envs: DataFrame, rules: DataFrame, max_broadcast: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Records per snapshot and routing key, and whether that key was routed.
 
     Messages are counted per key first; only the small per-key result meets
     the rule keys.
     """
-    counted = (with_snapshot(envs, rules)
+    counted = (with_snapshot(envs, rules, max_broadcast=max_broadcast)
                .groupBy("snapshot_at", "is_ddl_text", "database", "table")
                .agg(F.count(F.lit(1)).alias("records")))
     keys = broadcast_if_small(
