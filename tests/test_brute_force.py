@@ -374,3 +374,43 @@ def test_replica_cells(spark, base):
             want.append((key, "cf", q, row.get(q), c["es"], c["ts"], c["id"], c["pos"], c["type"]))
     got = [tuple(r) for r in JOBS["binlog_replica_cells"](spark, base).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_ordered_replica_latest_cells(spark, base):
+    best = {}
+    for e, _, _, cls in _ordered(base):
+        if cls == "late":
+            continue
+        for pos, row in enumerate(e["data"] or []):
+            if row is None:
+                continue
+            key = f"{row.get('id') if row.get('id') is not None else 'null'}_" \
+                  f"{row.get('orderId') if row.get('orderId') is not None else 'null'}"
+            for q in ("status", "amount", "update_time"):
+                v = row.get(q)
+                order = tuple((x is not None, x if x is not None else 0) for x in (e["es"], e["ts"], e["id"], pos)) + \
+                    ((v is not None, v or ""),)
+                if (key, q) not in best or order > best[(key, q)][0]:
+                    best[(key, q)] = (order, v)
+    keys = {k for k, _ in best}
+    want = {k: tuple(best[(k, q)][1] for q in ("status", "amount", "update_time")) for k in keys}
+    got = {r.rowkey: (r.status, r.amount, r.update_time) for r in JOBS["ordered_replica_latest_cells"](spark, base).collect()}
+    assert got == want
+
+
+def test_quoted_archive_fields(spark, base):
+    rules = brute.table(base, "sync_rules")
+    versions = sorted({r["snapshot_at"] for r in rules})
+    keys = {(r["snapshot_at"], r["isddl"], r["db_name"], r["table_name"]) for r in rules}
+    want = []
+    for c in brute.change_rows(brute.envelopes(base)):
+        past = [v for v in versions if v <= c["kafka_ts"]]
+        flag = None if c["is_ddl"] is None else ("true" if c["is_ddl"] else "false")
+        if not past or (past[-1], flag, c["database"], c["table"]) not in keys:
+            continue
+        fields = [c["id"], c["database"], c["table"], c["es"], c["ts"], c["type"],
+                  c["row"].get("id"), c["row"].get("name"), c["row"].get("addr")]
+        want.append(tuple("" if f is None else str(f) for f in fields))
+    got = [tuple(next(csv.reader(io.StringIO(r.line, newline=""))))
+           for r in JOBS["archive_lines_quoted"](spark, base).collect()]
+    assert sorted(got) == sorted(want)
