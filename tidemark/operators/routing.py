@@ -66,14 +66,15 @@ def with_snapshot(envs: DataFrame, rules: DataFrame, arrival: str = "kafka_ts",
     message takes the running maximum of version times before it, computed
     by a range-chunked scan.
     """
-    intervals = snapshot_intervals(rules)
-    if intervals.limit(max_broadcast + 1).count() <= max_broadcast:
-        small = F.broadcast(intervals)
+    starts = rules.select(F.col("snapshot_at").alias("valid_from")).distinct()
+    if starts.limit(max_broadcast + 1).count() <= max_broadcast:
+        # Few versions: order them on one task (a bounded table) and broadcast the intervals.
+        small = F.broadcast(snapshot_intervals(rules))
         cond = _in_interval(envs[arrival], small["valid_from"], small["valid_to"])
         joined = envs.join(small, cond, "left")
         return joined.drop("valid_to").withColumnRenamed("valid_from", "snapshot_at")
-    versions = intervals.select(F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"),
-                                F.col("valid_from").alias("_version"))
+    versions = starts.select(F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"),
+                             F.col("valid_from").alias("_version"))
     messages = envs.withColumn("_t", F.col(arrival)).withColumn("_kind", F.lit(1))
     both = messages.unionByName(versions, allowMissingColumns=True)
     order = ["_t", "_kind", "topic", "kafka_partition", "kafka_offset"]
