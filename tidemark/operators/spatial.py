@@ -58,7 +58,9 @@ def contains_pairs(zone_geoms: DataFrame, positions: DataFrame, cell: float = DE
     shuffle.  A point lies in exactly one cell, so each pair appears once.
     ``keep`` carries position columns along, so callers need no second join.
     """
-    zc = broadcast_if_small(_cells(zone_geoms, cell, "feature_id", "rings"))
+    ensure_checkpoint_dir(zone_geoms.sparkSession)
+    # The zone side is stored once, so its size check and the join share one parse.
+    zc = broadcast_if_small(_cells(zone_geoms, cell, "feature_id", "rings").checkpoint(eager=True))
     pts = (positions.where(F.col("x").isNotNull() & F.col("y").isNotNull())
            .select("pos_id", *keep, F.struct("x", "y").alias("pt"), *cell_of(F.col("x"), F.col("y"), cell)))
     cand = pts.join(zc, ["cx", "cy"]).where(
@@ -74,7 +76,9 @@ def _box_pairs(left: DataFrame, right: DataFrame, cell: float, left_id: str, rig
     rc = _cells(right.withColumnRenamed("feature_id", right_id), cell, right_id, *right_cols)
     lc = lc.select(left_id, *left_cols, "cx", "cy", *[F.col(c).alias(f"l_{c}") for c in BOX])
     rc = rc.select(right_id, *right_cols, "cx", "cy", *[F.col(c).alias(f"r_{c}") for c in BOX])
-    joined = lc.join(broadcast_if_small(rc), ["cx", "cy"])
+    ensure_checkpoint_dir(right.sparkSession)
+    # The right side is stored once, so its size check and the join share one parse.
+    joined = lc.join(broadcast_if_small(rc.checkpoint(eager=True)), ["cx", "cy"])
     overlap = ((F.col("l_min_x") <= F.col("r_max_x")) & (F.col("r_min_x") <= F.col("l_max_x"))
                & (F.col("l_min_y") <= F.col("r_max_y")) & (F.col("r_min_y") <= F.col("l_max_y")))
     ref_x = F.floor(F.greatest("l_min_x", "r_min_x") / cell)
