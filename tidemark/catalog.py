@@ -18,6 +18,7 @@ JOBS: dict[str, Job] = {
     "cdc_event_day_bucket": changelog.cdc_event_day_bucket,
     "ddl_change_log": changelog.ddl_change_log,
     "cdc_changed_columns": changelog.cdc_changed_columns,
+    "order_status_transitions": changelog.order_status_transitions,
     "source_schema_inventory": changelog.source_schema_inventory,
     "table_change_counts_hourly": changelog.table_change_counts_hourly,
     "most_changed_rows": changelog.most_changed_rows,

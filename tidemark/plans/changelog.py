@@ -89,6 +89,15 @@ def cdc_changed_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.changed_columns(parsed_envelopes(spark, base_dir))
 
 
+def order_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often parking orders move from one status to another, from UPDATE before/after images."""
+    changed = monitoring.changed_columns(parsed_envelopes(
+        spark, base_dir, where=(F.col("database") == "parking") & (F.col("table") == "order_info")))
+    status = changed.where(F.col("column_name") == "status")
+    return (status.groupBy(F.col("before").alias("from_status"), F.col("after").alias("to_status"))
+            .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("row_id").alias("orders")))
+
+
 def source_schema_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payload columns and declared source types of each captured table."""
     envs = parsed_envelopes(spark, base_dir, where=F.col("is_ddl") == F.lit(False))
