@@ -85,15 +85,15 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col:
     a line repeated over and over, the first run stays.
     """
     removed = repeated_lines(docs, min_words, id_col, text_col).select(
-        F.col("id").alias("_id"), F.col("copy").alias("_copy"), F.col("removed").alias("_removed"))
+        F.col("id").alias("_dedup_id"), F.col("copy").alias("_dedup_copy"), F.col("removed").alias("_dedup_lines"))
     text = F.col(text_col).cast("string")
     lines = F.split(text, "\n")
     kept = F.transform(F.array(lines), lambda all_lines: F.array_join(
-        F.transform(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_removed")),
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_dedup_lines")),
                     lambda i: F.get(all_lines, i)), "\n"))[0]
     joined = (docs.drop("removed_lines")
-              .join(removed, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_copy")), "left"))
+              .join(removed, F.col(id_col).eqNullSafe(F.col("_dedup_id")) & (F.xxhash64(text) == F.col("_dedup_copy")), "left"))
     return joined.withColumns({
-        text_col: F.when(F.col("_removed").isNull(), text).otherwise(kept),
-        "removed_lines": F.coalesce(F.array_sort("_removed"), F.array().cast("array<int>")),
-    }).drop("_id", "_copy", "_removed")
+        text_col: F.when(F.col("_dedup_lines").isNull(), text).otherwise(kept),
+        "removed_lines": F.coalesce(F.array_sort("_dedup_lines"), F.array().cast("array<int>")),
+    }).drop("_dedup_id", "_dedup_copy", "_dedup_lines")

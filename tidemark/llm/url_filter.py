@@ -160,12 +160,12 @@ def calibrated_threshold(scored: DataFrame) -> float:
     yes, no = sum(r["yes"] for r in counted), sum(r["no"] for r in counted)
     if not yes or not no:
         return 0.0
-    best, cut, below_yes, below_no = -1.0, 0.0, 0, 0
+    best, cut, below_yes, below_no, last = -1.0, 0.0, 0, 0, counted[0]["step"] - 1
     for r in counted:
         accuracy = (yes - below_yes) / yes + below_no / no
         if accuracy > best:
-            best, cut = accuracy, r["step"] / 100 - 0.005
-        below_yes, below_no = below_yes + r["yes"], below_no + r["no"]
+            best, cut = accuracy, (last + r["step"]) / 200  # halfway between neighbouring scores
+        below_yes, below_no, last = below_yes + r["yes"], below_no + r["no"], r["step"]
     return cut
 
 
@@ -190,7 +190,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], order: int = 5, min_s
     judged = (pages.drop(*added)
               .withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url")),
                             "score": score_urls(url, model)})
-              .withColumn("_found", matching_rule(F.col("host"), F.col("path"), rules)))
+              .withColumn("_url_rule", matching_rule(F.col("host"), F.col("path"), rules)))
     own = F.when(F.col("score") >= threshold, ALLOW).otherwise(BLOCK)
-    return (judged.withColumns({"rule": F.col("_found.rule"), "verdict": F.coalesce("_found.verdict", own)})
-            .drop("_found"))
+    return (judged.withColumns({"rule": F.col("_url_rule.rule"), "verdict": F.coalesce("_url_rule.verdict", own)})
+            .drop("_url_rule"))
