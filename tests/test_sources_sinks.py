@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tidemark.sinks.files import write_tree
 from tidemark.sinks.tables import append_stream_by_position, recreate_table
 from tidemark.sources.files import file_tree
-from tidemark.sources.generated import generated_stream
 
 
 def test_file_tree_round_trip(spark, workdir):
@@ -27,10 +26,11 @@ def test_file_tree_round_trip(spark, workdir):
         assert fh.read() == "ECHO ${DT}\n"
 
 
-def test_generated_rows_and_append_by_position(spark, workdir):
+def test_append_by_position(spark, workdir):
     name = "tidemark_test_lake.generated_rows"
     recreate_table(spark, name, "id INT, random_str STRING", location=os.path.join(workdir, "lake"))
-    stream = generated_stream(spark, rows_per_second=50)
+    stream = (spark.readStream.format("rate").option("rowsPerSecond", 50).load()
+              .selectExpr("cast(1 + value % 100 as int)", "lpad(cast(value as string), 10, 'x')"))
     query = append_stream_by_position(stream, name, os.path.join(workdir, "ckpt"))
     try:
         query.processAllAvailable()

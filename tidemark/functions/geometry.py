@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 NUM = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 _PT = f"{NUM} {NUM}"
-_LIST = rf"\( ?{_PT}(?: ?, ?{_PT})* ?\)"
+# Repetitions never give back what they matched, so a ring of any length is read without recursion.
+_LIST = rf"\( ?{_PT}(?: ?, ?{_PT})*+ ?\)"
 POINT_RE = rf"^POINT ?\( ?{_PT} ?\)$"
 LINESTRING_RE = rf"^LINESTRING ?{_LIST}$"
-POLYGON_RE = rf"^POLYGON ?\( ?{_LIST}(?: ?, ?{_LIST})* ?\)$"
+POLYGON_RE = rf"^POLYGON ?\( ?{_LIST}(?: ?, ?{_LIST})*+ ?\)$"
 
 # Distance below which a point counts as lying on a segment.
 ON_EDGE_TOLERANCE = 1e-9

@@ -40,7 +40,8 @@ def with_corrupt_column(schema: T.StructType) -> T.StructType:
 def parse_object(value: Column, schema: T.StructType) -> Column:
     """``from_json`` in permissive mode, keeping bad text in ``_corrupt_record``."""
     return F.from_json(value, with_corrupt_column(schema),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def with_parsed(df: DataFrame, value: str, schema: T.StructType, alias: str) -> DataFrame:
@@ -61,16 +62,18 @@ def object_reject_reason(value: Column, parsed: Column) -> Column:
     ``null`` for a null value, ``empty`` for the empty string, ``malformed``
     for text that is not one complete JSON object.  A field of an unexpected
     type (an object where a list is declared, say) also flags the parse; such
-    a message is still an object, kept with that field null, which the extra
-    key listing below confirms for those rare rows only.
+    a message is still an object, kept with that field null, which a
+    strict parse without a schema confirms for those rare rows only.
     """
-    trimmed = F.trim(value)
-    complete = trimmed.startswith("{") & trimmed.endswith("}")
+    trimmed = F.btrim(value, F.lit(" \t\r\n"))
+    # The parser stops at the end of the first object; as an element of a list, text after it is an error.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2, F.lit(False))
+    complete = trimmed.startswith("{") & trimmed.endswith("}") & alone
     flagged = parsed[CORRUPT].isNotNull()
     return (F.when(value.isNull(), F.lit("null"))
             .when(value == "", F.lit("empty"))
             .when(parsed.isNull() | ~complete, F.lit("malformed"))
-            .when(flagged & F.json_object_keys(value).isNull(), F.lit("malformed")))
+            .when(flagged & F.try_parse_json(value).isNull(), F.lit("malformed")))
 
 
 def digits_to_bigint(text: Column) -> Column:

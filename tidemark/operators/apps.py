@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json import CORRUPT, object_reject_reason, with_parsed
+from tidemark.functions.json import object_reject_reason, with_parsed
 from tidemark.operators.traffic import ISO_FORM
 
 TAG = T.StructType([T.StructField("name", T.StringType()), T.StructField("code", T.StringType())])
@@ -47,10 +47,11 @@ def tag_records(messages: DataFrame) -> DataFrame:
     """One row per tag element, with the message's tag array rendered back as JSON.
 
     ``to_json`` leaves out absent fields and keeps ``name`` before ``code``,
-    so ``tags_json`` parses back to the same records.
+    so ``tags_json`` parses back to the same records.  Other fields of an
+    unexpected type don't cost a message its tags.
     """
     tags = F.col("_a")["tags"]
-    with_json = parse_app_events(messages).where(F.col("_a")[CORRUPT].isNull()).select(
+    with_json = parse_app_events(messages).select(
         "kafka_offset", tags.alias("tags"), F.to_json(tags).alias("tags_json"))
     return with_json.select("kafka_offset", F.posexplode("tags").alias("idx", "tag"), "tags_json").select(
         "kafka_offset", "idx", F.col("tag.name").alias("name"), F.col("tag.code").alias("code"), "tags_json")

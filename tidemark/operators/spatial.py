@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.geometry import (bounds, cell_of, grid_cells, line_meets_polygon_sql, overlap_area_sql,
                                          parse_wkt, polygon_area_sql, polygon_interior_sql)
+from tidemark.operators import components
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.session import ensure_checkpoint_dir
 
@@ -119,34 +120,11 @@ def overlaps_pairs(zone_geoms: DataFrame, cell: float = DEFAULT_CELL) -> DataFra
                           & (F.col("shared") < F.col("area_b") - eps)).select("zone_a", "zone_b")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(feature_id, cluster_id)``: the smallest node id reachable through ``edges``.
-
-    Each round a node takes the smallest label among itself and its
-    neighbours, then jumps to its label's own label (pointer jumping), so
-    labels travel along a chain in a logarithmic number of rounds.  Every
-    round is checkpointed so the plan stays short and a lost executor
-    recomputes only the last round.
-    """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    # Edges are computed once and stored; every round reads them back.
-    both = (edges.select(F.col("zone_a").alias("src"), F.col("zone_b").alias("dst"))
-            .unionByName(edges.select(F.col("zone_b").alias("src"), F.col("zone_a").alias("dst")))
-            .checkpoint())
-    labels = nodes.select("feature_id", F.col("feature_id").alias("cluster_id")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels, both["src"] == labels["feature_id"])
-                   .groupBy("dst").agg(F.min("cluster_id").alias("offer")))
-        hop = labels.select(F.col("feature_id").alias("via"), F.col("cluster_id").alias("jump"))
-        step = (labels.join(offered, labels["feature_id"] == offered["dst"], "left")
-                .join(hop, labels["cluster_id"] == hop["via"], "left"))
-        best = F.least("cluster_id", F.coalesce("offer", "cluster_id"), F.coalesce("jump", "cluster_id"))
-        nxt = (step.select("feature_id", best.alias("cluster_id"), (best < F.col("cluster_id")).alias("_moved"))
-               .checkpoint())
-        if nxt.where(F.col("_moved")).limit(1).count() == 0:
-            return nxt.drop("_moved")
-        labels = nxt.drop("_moved")
-    raise RuntimeError("connected components did not converge")
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(feature_id, cluster_id)``: the smallest node id reachable through ``edges``, or the node's own."""
+    reached = components.connected_components(edges, "zone_a", "zone_b").withColumnRenamed("node", "feature_id")
+    return nodes.join(reached, "feature_id", "left").select(
+        "feature_id", F.coalesce("component", "feature_id").alias("cluster_id"))
 
 
 def cluster_sizes(labels: DataFrame) -> DataFrame:

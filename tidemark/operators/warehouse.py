@@ -63,7 +63,13 @@ def check_target(columns: Sequence[TargetColumn]) -> list[TargetColumn]:
 def target_from_jdbc(spark, url: str, table: str, properties: dict[str, str] | None = None) -> list[TargetColumn]:
     """Discover the target's columns from its JDBC metadata (no rows are read)."""
     df = spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE 1 = 0) t", properties=properties or {})
-    return [TargetColumn(f.name, f.metadata.get("type_name", f.dataType.simpleString())) for f in df.schema]
+    return target_from_schema(df.schema)
+
+
+def target_from_schema(schema: T.StructType) -> list[TargetColumn]:
+    """Target columns from a JDBC table's schema, whose metadata names each type as the database does."""
+    return check_target([TargetColumn(f.name, f.metadata.get("jdbcClientType", f.dataType.simpleString()))
+                         for f in schema])
 
 
 def _missing(raw: Column) -> Column:

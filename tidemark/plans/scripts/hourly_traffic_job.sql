@@ -17,11 +17,12 @@ FROM (
          END AS event_ts
   FROM (
     SELECT from_json(value, 'user_id STRING, item_id STRING, category_id STRING, behavior STRING, ts STRING, _corrupt_record STRING',
-                     map('columnNameOfCorruptRecord', '_corrupt_record')) AS j, value
+                     map('columnNameOfCorruptRecord', '_corrupt_record',
+                         'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')) AS j, value
     FROM (SELECT DISTINCT kafka_partition, kafka_offset, value FROM user_log_$tag)
   )
   WHERE value <> '' AND j IS NOT NULL AND j._corrupt_record IS NULL
-    AND startswith(trim(value), '{') AND endswith(trim(value), '}')
+    AND startswith(btrim(value, ' \t\r\n'), '{') AND json_array_length(concat('[', value, ',0]')) = 2
 )
 WHERE event_ts IS NOT NULL
 GROUP BY 1;

@@ -66,4 +66,8 @@ def sql_script_submit(spark: SparkSession, base_dir: str) -> DataFrame:
     params = {"source": f"{base_dir.rstrip('/')}/behavior_log.parquet",
               "sink": scratch_path(spark, "pvuv_sink"), "tag": tag}
     run_script(spark, (SCRIPT_DIR / "hourly_traffic_job.sql").read_text(encoding="utf-8"), params)
-    return spark.table(f"pvuv_sink_{tag}")
+    schema = spark.table(f"pvuv_sink_{tag}").schema
+    # The script's names go; its result stays in the sink's folder.
+    spark.sql(f"DROP TABLE pvuv_sink_{tag}")
+    spark.catalog.dropTempView(f"user_log_{tag}")
+    return spark.read.schema(schema).parquet(params["sink"])

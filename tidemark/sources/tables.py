@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.session import pin_utc
 
 
+# Inputs read by fewer tasks than this may be spread over the cluster.
+NARROW = 8
+
+
 def spread_narrow_input(df: DataFrame) -> DataFrame:
     """Spread an input read by fewer tasks than the session has cores.
 
     A Parquet file is split only at row-group boundaries, so a small table
     stored as one row group is read by a single task and every per-row step
     after it (JSON parsing, decoding) runs on one core.  Such an input is
-    redistributed round-robin; an input that already has at least one
-    partition per core, as any large table does, is returned unchanged.
+    redistributed round-robin.  An input with ``NARROW`` partitions or more is
+    returned unchanged, so no more than that many times
+    ``spark.sql.files.maxPartitionBytes`` is ever moved, however large the
+    cluster.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < min(cores, NARROW) else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
