@@ -81,7 +81,10 @@ def test_repeated_runs_of_lines_go_but_for_the_first(spark):
     assert got[2]["sketch"] == "mine"
 
 
-def test_groups_equal_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [512, 7])
+def test_groups_equal_comparison_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block * 1000)
     base = invented_words(5, 120)
     docs = [(100 + i, " ".join(base)) for i in range(3)]
     for i in range(40):  # near copies, from hardly to heavily edited
@@ -100,6 +103,21 @@ def test_groups_equal_comparison_of_all_pairs(spark):
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
 
 
+def test_copies_that_resemble_only_some_others(spark):
+    base = invented_words(11, 400)
+    docs = []
+    for i in range(150):  # most are too far from the original and from each other, some are linked in chains
+        rng = random.Random(i // 2)
+        words = list(base)
+        for place in rng.sample(range(400), 14 + i // 4 % 20):
+            words[place] = f"edit{rng.randrange(10**6)}"
+        words[i] = f"own{i}"
+        docs.append((i, " ".join(words)))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(table(spark, docs)).collect()}
+    assert got == {doc: group for (doc, _), group in zip(docs, plain.groups(docs))}
+    assert 10 < len(set(got.values())) < 140
+
+
 def test_lower_similarity_than_sketches_allow_is_refused(spark):
     with pytest.raises(ValueError):
         near_duplicates.near_duplicates(table(spark, []), percent=60)

@@ -7,14 +7,15 @@
    Two sets with Jaccard similarity 0.75 share so many retained values that one
    of them is among the rarer ones of both (see ``_listed_values``), so the
    longest lists (common lines, licences) need no comparison.
-4. Within a list, everyone is compared with a few members first.  Classes that
-   are linked need no further comparison among themselves; all other pairs
-   follow.  A group of thousands of near copies thus costs a multiple of its
-   size, not its square.
-5. The union of two sketches estimates their similarity; only clearly
-   dissimilar pairs are dropped.  The rest are confirmed on their full sets.
-
-Only ids, values and sketches are shuffled, and the texts of pairs that pass
+4. Within a list, everyone is compared with a few members first.  The union of
+   two sketches estimates their similarity; only clearly dissimilar pairs are
+   dropped.  The rest are confirmed on their full sets.
+5. Lists that still hold classes not connected to each other are compared in
+   full, by the same two steps, in blocks inside tasks.  The pairs never become
+   rows: a block gives the members that need the full sets, then the links
+   that connect them.
+
+Only ids, values and sketches are shuffled, and the texts of classes that pass
 the estimate.
 """
 
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.set_groups import in_blocks, runs, shared_counts, sides, spanning_links, together
 from tidemark.llm.shingles import set_digest, shingle_set
 from tidemark.llm.storage import stored
 from tidemark.operators.components import connected_components
@@ -38,10 +40,17 @@ LEAST_SHARED, LEAST_ESTIMATE = 30, 0.47
 WHOLE = 48
 # Members of a list with which all others are compared before the remaining pairs.
 PIVOTS = 8
+# Members of a block that is compared in one task, and shingles in their full sets.
+BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 4_000_000
 # A table of fixed-width rows up to this many bytes is sent to every executor.
 BROADCAST_BYTES = 64_000_000
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The smallest hashes, without their last bit so that they keep their order as signed numbers."""
+    return (shingles[:SKETCH] >> np.uint64(1)).view(np.int64)
+
+
 def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, copy, n_shingles, digest, sketch)`` for every row; ``copy`` is a hash of the text."""
     text = F.encode(F.col(text_col).cast("string"), "UTF-8")
@@ -54,7 +63,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("copy"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_digest(s) for s in sets], pa.binary()),
-                 pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                 pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))],
                 names=["id", "copy", "n_shingles", "digest", "sketch"])
 
     return rows.mapInArrow(sketch, f"id {id_type}, copy bigint, n_shingles bigint, digest binary, "
@@ -135,11 +144,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
                    .join(_small(listed.select("id").distinct(), 8), "id", "left_semi")
                    .groupBy("id").agg(F.first("text").alias("text")), "texts")
     near = None
-    for pivots in (1, PIVOTS, None):
-        links = _links(_candidates(listed, near, pivots, percent), classes, texts, percent)
-        if near is not None:
-            links = links.unionByName(near.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        near = connected_components(links, "a", "b")
+    for pivots in (1, PIVOTS):
+        near = _connected(_links(_candidates(listed, near, pivots, percent), classes, texts, percent), near)
+    near = _connected(_remaining_links(listed, near, classes, texts, percent), near)
     grouped = (classes.select("digest", "id", "first").join(near.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
@@ -150,22 +157,91 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
                     F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def _candidates(listed: DataFrame, near: DataFrame | None, pivots: int | None, percent: int) -> DataFrame:
+def _connected(links: DataFrame, near: DataFrame | None) -> DataFrame:
+    """``(node, component)`` by the new ``links`` and what was connected before."""
+    if near is not None:
+        links = links.unionByName(near.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return connected_components(links, "a", "b")
+
+
+def _with_component(listed: DataFrame, near: DataFrame | None) -> DataFrame:
+    if near is None:
+        return listed.withColumn("component", F.col("id"))
+    return (listed.join(near.withColumnRenamed("node", "id"), "id", "left")
+            .withColumn("component", F.coalesce("component", "id")))
+
+
+def _candidates(listed: DataFrame, near: DataFrame | None, pivots: int, percent: int) -> DataFrame:
     """Distinct ``(a, b)``, ``a < b``, that share a list, are not yet connected and have compatible sizes.
 
-    With ``pivots``, only pairs with one of that many members of the list.
+    One of the two is among the ``pivots`` chosen members of the list.
     """
-    if near is not None:
-        listed = (listed.join(near.withColumnRenamed("node", "id"), "id", "left")
-                  .withColumn("component", F.coalesce("component", "id")))
-    else:
-        listed = listed.withColumn("component", F.col("id"))
-    other = listed
-    if pivots:
-        other = (listed.groupBy("value", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("part"))
-                 .agg(F.min(F.struct("id", "n", "component")).alias("p")).select("value", "p.*"))
-    other = other.select("value", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "component")))
+    listed = _with_component(listed, near)
+    other = (listed.groupBy("value", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("part"))
+             .agg(F.min(F.struct("id", "n", "component")).alias("p"))
+             .select("value", *(F.col(f"p.{c}").alias(f"{c}_2") for c in ("id", "n", "component"))))
     fits = (100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2")) & (F.col("component") != F.col("component_2"))
-    ordered = fits if pivots else fits & (F.col("id") < F.col("id_2"))
-    return (listed.join(other, "value").where(ordered)
+    return (listed.join(other, "value").where(fits)
             .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct())
+
+
+def _remaining_links(listed: DataFrame, near: DataFrame, classes: DataFrame, texts: DataFrame,
+                     percent: int) -> DataFrame:
+    """``(a, b)`` that connect all classes which share a list, are similar and not yet connected."""
+    listed = stored(_with_component(listed, near), "list-members")
+    # Lists with the same members need one look; lists within one component need none.
+    open_lists = (listed.groupBy("value").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"),
+        F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
+        .where(F.col("low") != F.col("high")).groupBy("members", "x", "y").agg(F.min("value").alias("value")))
+    members = (listed.join(open_lists.select("value"), "value").groupBy("id", "n", "component")
+               .agg(F.array_sort(F.collect_list("value")).alias("lists")))
+    members = stored(members.join(classes.select("id", "sketch"), "id"), "open-members")
+
+    def fitting(group: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Pairs of compatible sizes that are not yet connected."""
+        n, component = group["n"].to_numpy(), group["component"].to_numpy()
+        a, b = n[left][:, None], n[right][None, :]
+        return ((100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+                & (component[left][:, None] != component[right][None, :]))
+
+    def likely(batches):
+        for group in runs(batches):
+            left, right = sides(group)
+            fits = fitting(group, left, right)
+            if not fits.any():
+                continue
+            own = [s.values.to_numpy() for s in group["sketch"]]
+            # Below the smaller of their ends, two sketches hold all that their sets hold.
+            ends = np.array([s[-1] if len(s) == SKETCH else np.iinfo(np.int64).max for s in own])
+            known = np.stack([np.searchsorted(s, ends, "right") for s in own])
+            common = shared_counts(own, left, right)
+            union = known[np.ix_(left, right)] + known[np.ix_(right, left)].T - common
+            fits &= common >= LEAST_ESTIMATE * union
+            # A pair is looked at in the first list that it shares.
+            value = group["value"][0].as_py()
+            earlier = [s[:np.searchsorted(s, value)] for s in (v.values.to_numpy() for v in group["lists"])]
+            fits &= shared_counts(earlier, left, right) == 0
+            rows = np.union1d(left[fits.any(axis=1)], right[fits.any(axis=0)])
+            yield pa.RecordBatch.from_arrays(
+                [group[c].combine_chunks().take(pa.array(rows)) for c in ("value", "id", "n", "component")],
+                names=["value", "id", "n", "component"])
+
+    def similar(batches):
+        for group in runs(batches):
+            left, right = sides(group)
+            full = [shingle_set(t.as_py()) for t in group["text"]]
+            common = shared_counts(full, left, right)
+            n = group["n"].to_numpy()
+            linked = 100 * common >= percent * (n[left][:, None] + n[right][None, :] - common)
+            links = spanning_links(linked & fitting(group, left, right), left, right)
+            ids = group["id"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array([ids[link[side]] for link in links], pa.int64())
+                                              for side in (0, 1)], names=["a", "b"])
+
+    each = members.withColumn("value", F.explode("lists")).withColumn("weight", F.lit(1))
+    marked = stored(together(in_blocks(each, "weight", BLOCK_MEMBERS))
+                    .mapInArrow(likely, "value bigint, id bigint, n bigint, component bigint").distinct(), "likely-members")
+    weighed = marked.withColumn("weight", F.col("n") + BLOCK_SHINGLES // BLOCK_MEMBERS)
+    blocks = stored(in_blocks(weighed, "weight", BLOCK_SHINGLES).drop("weight"), "likely-blocks")
+    return together(texts.join(_small(blocks, 48), "id")).mapInArrow(similar, "a bigint, b bigint")
