@@ -7,7 +7,7 @@
    Two sets with Jaccard similarity 0.75 share so many retained values that one
    of them is among the rarer ones of both (see ``_listed_values``), so the
    longest lists (common lines, licences) need no comparison.
-4. Within a list, everyone is compared with a few members first.  The union of
+4. Within a list, everyone is compared with one member first.  The union of
    two sketches estimates their similarity; only clearly dissimilar pairs are
    dropped.  The rest are confirmed on their full sets.
 5. Lists that still hold classes not connected to each other are compared in
@@ -38,8 +38,6 @@ SKETCH = 64
 LEAST_SHARED, LEAST_ESTIMATE = 30, 0.47
 # Up to this size a set and everything similar to it are kept whole in their sketches.
 WHOLE = 48
-# Members of a list with which all others are compared before the remaining pairs.
-PIVOTS = 8
 # Members of a block that is compared in one task, and shingles in their full sets.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 4_000_000
 # A table of fixed-width rows up to this many bytes is sent to every executor.
@@ -143,10 +141,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     texts = stored(docs.select(F.xxhash64(text).alias("id"), text.alias("text"))
                    .join(_small(listed.select("id").distinct(), 8), "id", "left_semi")
                    .groupBy("id").agg(F.first("text").alias("text")), "texts")
-    near = None
-    for pivots in (1, PIVOTS):
-        near = _connected(_links(_candidates(listed, near, pivots, percent), classes, texts, percent), near)
-    near = _connected(_remaining_links(listed, near, classes, texts, percent), near)
+    near = connected_components(_links(_candidates(listed, percent), classes, texts, percent), "a", "b")
+    remaining = _remaining_links(listed, near, classes, texts, percent)
+    known = near.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    near = connected_components(remaining.unionByName(known), "a", "b")
     grouped = (classes.select("digest", "id", "first").join(near.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
@@ -157,38 +155,19 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
                     F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def _connected(links: DataFrame, near: DataFrame | None) -> DataFrame:
-    """``(node, component)`` by the new ``links`` and what was connected before."""
-    if near is not None:
-        links = links.unionByName(near.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    return connected_components(links, "a", "b")
-
-
-def _with_component(listed: DataFrame, near: DataFrame | None) -> DataFrame:
-    if near is None:
-        return listed.withColumn("component", F.col("id"))
-    return (listed.join(near.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("component", F.coalesce("component", "id")))
-
-
-def _candidates(listed: DataFrame, near: DataFrame | None, pivots: int, percent: int) -> DataFrame:
-    """Distinct ``(a, b)``, ``a < b``, that share a list, are not yet connected and have compatible sizes.
-
-    One of the two is among the ``pivots`` chosen members of the list.
-    """
-    listed = _with_component(listed, near)
-    other = (listed.groupBy("value", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("part"))
-             .agg(F.min(F.struct("id", "n", "component")).alias("p"))
-             .select("value", *(F.col(f"p.{c}").alias(f"{c}_2") for c in ("id", "n", "component"))))
-    fits = (100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2")) & (F.col("component") != F.col("component_2"))
-    return (listed.join(other, "value").where(fits)
-            .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct())
+def _candidates(listed: DataFrame, percent: int) -> DataFrame:
+    """Distinct ``(a, b)``, ``a < b``, of compatible sizes: the smallest id of each list with all others of it."""
+    chosen = (listed.groupBy("value").agg(F.min(F.struct("id", "n")).alias("p"))
+              .select("value", F.col("p.id").alias("a"), F.col("p.n").alias("n_2")))
+    fits = (100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2")) & (F.col("id") != F.col("a"))
+    return listed.join(chosen, "value").where(fits).select("a", F.col("id").alias("b")).distinct()
 
 
 def _remaining_links(listed: DataFrame, near: DataFrame, classes: DataFrame, texts: DataFrame,
                      percent: int) -> DataFrame:
     """``(a, b)`` that connect all classes which share a list, are similar and not yet connected."""
-    listed = stored(_with_component(listed, near), "list-members")
+    listed = stored(listed.join(near.withColumnRenamed("node", "id"), "id", "left")
+                    .withColumn("component", F.coalesce("component", "id")), "list-members")
     # Lists with the same members need one look; lists within one component need none.
     open_lists = (listed.groupBy("value").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"),
