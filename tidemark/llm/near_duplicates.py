@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.set_groups import in_blocks, runs, shared_counts, sides, spanning_links, together
 from tidemark.llm.shingles import set_digest, shingle_set
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import small_side, stored
 from tidemark.operators.components import connected_components
 
 SKETCH = 64
@@ -40,8 +40,6 @@ LEAST_SHARED, LEAST_ESTIMATE = 30, 0.47
 WHOLE = 48
 # Members of a block that is compared in one task, and shingles in their full sets.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 4_000_000
-# A table of fixed-width rows up to this many bytes is sent to every executor.
-BROADCAST_BYTES = 64_000_000
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
@@ -68,12 +66,6 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                                    "sketch array<bigint>")
 
 
-def _small(side: DataFrame, row_bytes: int) -> DataFrame:
-    """Mark ``side`` (rows of known width) for broadcast if it was counted to be small."""
-    most = BROADCAST_BYTES // row_bytes
-    return F.broadcast(side) if side.limit(most + 1).count() <= most else side
-
-
 def _listed_values(classes: DataFrame) -> DataFrame:
     """``(value, id, n)``: the inverted lists in which a class takes part.
 
@@ -87,7 +79,7 @@ def _listed_values(classes: DataFrame) -> DataFrame:
     k = F.least("n", F.lit(SKETCH))
     first = F.when(F.col("n") <= WHOLE, F.col("n") - F.ceil(0.75 * F.col("n")) + 1).otherwise(k - LEAST_SHARED + 1)
     # Values that no other class has are the rarest; they use up places but need no list.
-    own = (values.join(_small(shared, 16), "value").groupBy("id", "n")
+    own = (values.join(small_side(shared, 16), "value").groupBy("id", "n")
            .agg(F.array_sort(F.collect_list(F.struct("held", "value"))).alias("common")))
     places = F.greatest(first - (k - F.size("common")), F.lit(0)).cast("int")
     return own.select("id", "n", F.explode(F.slice("common", F.lit(1), places)).alias("v")).select(
@@ -97,7 +89,7 @@ def _listed_values(classes: DataFrame) -> DataFrame:
 def _both_sides(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     """``(a, b, sides)`` with the two values of each pair; one shuffle of as many rows as two per pair."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"), "a", "b")
-    return table.join(_small(ends, 24), "id").groupBy("a", "b").agg(F.collect_list(value).alias("sides"))
+    return table.join(small_side(ends, 24), "id").groupBy("a", "b").agg(F.collect_list(value).alias("sides"))
 
 
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -139,7 +131,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     listed = stored(_listed_values(classes), "inverted-lists")
     text = F.encode(F.col(text_col).cast("string"), "UTF-8")
     texts = stored(docs.select(F.xxhash64(text).alias("id"), text.alias("text"))
-                   .join(_small(listed.select("id").distinct(), 8), "id", "left_semi")
+                   .join(small_side(listed.select("id").distinct(), 8), "id", "left_semi")
                    .groupBy("id").agg(F.first("text").alias("text")), "texts")
     near = connected_components(_links(_candidates(listed, percent), classes, texts, percent), "a", "b")
     remaining = _remaining_links(listed, near, classes, texts, percent)
@@ -223,4 +215,4 @@ def _remaining_links(listed: DataFrame, near: DataFrame, classes: DataFrame, tex
                     .mapInArrow(likely, "value bigint, id bigint, n bigint, component bigint").distinct(), "likely-members")
     weighed = marked.withColumn("weight", F.col("n") + BLOCK_SHINGLES // BLOCK_MEMBERS)
     blocks = stored(in_blocks(weighed, "weight", BLOCK_SHINGLES).drop("weight"), "likely-blocks")
-    return together(texts.join(_small(blocks, 48), "id")).mapInArrow(similar, "a bigint, b bigint")
+    return together(texts.join(small_side(blocks, 48), "id")).mapInArrow(similar, "a bigint, b bigint")

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import small_side
+
 # Columns of the incidence matrix that are filled at a time.
 WIDTH = 2048
 
@@ -20,8 +22,11 @@ def in_blocks(members: DataFrame, weight: str, most: int) -> DataFrame:
     about ``most`` in each.  Every two members meet in exactly one pair of
     blocks, ``(low, high)``; ``block`` tells on which side a member stands.
     """
-    sizes = members.groupBy("value").agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks"))
-    return (members.join(sizes, "value").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    # Only the few long lists have several blocks; the others need no entry.
+    several = (members.groupBy("value").agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks"))
+               .where(F.col("blocks") > 1))
+    return (members.join(small_side(several, 16), "value", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
             .drop("blocks", "other"))

@@ -7,9 +7,13 @@ import types
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path
 
+# A table of fixed-width rows up to this many bytes is sent to every executor.
+BROADCAST_BYTES = 64_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
@@ -22,6 +26,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(side: DataFrame, row_bytes: int) -> DataFrame:
+    """Mark ``side`` (rows of known width) for broadcast if it was counted to be small."""
+    most = BROADCAST_BYTES // row_bytes
+    return F.broadcast(side) if side.limit(most + 1).count() <= most else side
+
+
 def worker_state(name: str) -> dict[Any, Any]:
     """A dictionary that lives as long as the Python worker process.
 
