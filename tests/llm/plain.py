@@ -62,16 +62,13 @@ def without_repeats(docs, min_words):
         full = [(i, line.strip()) for i, line in enumerate(lines) if line.strip()]
         gone = set()
         for a in range(len(full)):
-            b = words = 0
+            words, runs = 0, []
             for b in range(a, len(full)):
                 words += full[b][1].count(" ") + 1
                 if words >= min_words:
-                    break
-            if words < min_words:
-                break
-            key = tuple(line for _, line in full[a:b + 1])
-            if key in seen:
-                gone.update(range(full[a][0], full[b][0] + 1))
-            seen.add(key)
+                    runs.append(tuple(line for _, line in full[a:b + 1]))
+                    if runs[-1] in seen:
+                        gone.update(range(full[a][0], full[b][0] + 1))
+            seen.update(runs)
         out.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
     return out

@@ -81,6 +81,15 @@ def test_repeated_runs_of_lines_go_but_for_the_first(spark):
     assert got[2]["sketch"] == "mine"
 
 
+def test_repeated_runs_go_to_their_last_line(spark):
+    lines = [" ".join(invented_words(20 + i, n)) for i, n in enumerate((60, 20, 20, 3, 45, 9, 1))]
+    docs = [(1, "\n".join(lines)), (2, "\n".join(["new", *lines[:3], "other"])), (3, "\n".join(lines)),
+            (4, "\n".join(["new", *lines[2:6], "", "other"])), (5, "\n".join(lines[1:3]))]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(table(spark, docs)).collect()}
+    assert [got[i] for i, _ in docs] == plain.without_repeats(docs, 50)
+    assert (got[2], got[3], got[4], got[5]) == ("new\nother", "", "new\n\nother", docs[4][1])
+
+
 @pytest.mark.parametrize("block", [512, 7])
 def test_groups_equal_comparison_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)

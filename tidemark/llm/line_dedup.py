@@ -1,12 +1,14 @@
 """Removal of runs of lines that already occurred, found by winnowing.
 
-Every line is hashed.  A window starts at each line and reaches as far as
-``min_words`` words need; the smallest line hash in it is its fingerprint.
-Two documents that share a run of lines with that many words share the
-windows inside it, and so are guaranteed to share a fingerprint.  Windows whose
-fingerprint occurs in more than one place are compared by their full
-contents, which extends a match line by line in both directions; of each
-repeated run only the first occurrence stays.
+Every line is hashed.  One window starts at each line and reaches forward as
+far as ``min_words`` words need, another ends there and reaches back as far;
+the smallest line hash in a window is its fingerprint.  Two documents that
+share a run of lines with that many words share the windows inside it, and so
+are guaranteed to share a fingerprint.  Windows whose fingerprint occurs in
+more than one place are compared by their full contents.  Windows that reach
+forward cover a repeated run up to its last ``min_words`` words, the one that
+ends with the run covers the rest; of each repeated run only the first
+occurrence stays.
 
 Everything is expressed in Spark's built-in functions.  No pairs of documents
 are formed: a passage in a million documents costs a million rows.
@@ -14,7 +16,9 @@ are formed: a passage in a million documents costs a million rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
@@ -24,11 +28,12 @@ MIN_WORDS = 50
 
 def line_windows(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``(id, copy, line, last, content, print, print_line)`` for each line that starts a full window.
+    """``(id, copy, line, last, content, print, print_line)`` for each window, from ``line`` to ``last``.
 
     ``copy`` is a hash of the text: it tells rows with one id but different
     texts apart.  Blank lines are skipped; white space around a line does not
-    count.  ``content`` is a 128-bit hash of all lines in the window.
+    count.  ``content`` is a 128-bit hash of all lines in the window.  A
+    window that is found from both of its ends is given once.
     """
     text = F.col(text_col).cast("string")
     lines = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("copy"),
@@ -38,18 +43,26 @@ def line_windows(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
              .select("id", "copy", "line", F.xxhash64("words").alias("hash"),
                      (F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1).alias("n")))
     document = Window.partitionBy("id", "copy")
-    started = lines.withColumn("start", F.sum("n").over(
-        document.orderBy("line").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n"))
-    window = document.orderBy("start").rangeBetween(0, min_words - 1)
-    hashes = F.collect_list("hash").over(window)
-    return (started.select("id", "copy", "line", F.sum("n").over(window).alias("held"),
-                           F.max("line").over(window).alias("last"), hashes.alias("hashes"),
-                           F.min(F.struct("hash", "line")).over(window).alias("least"))
-            .where(F.col("held") >= min_words)
-            .select("id", "copy", "line", "last",
-                    F.struct(F.xxhash64("hashes").alias("a"), F.xxhash64(F.lit(1), "hashes").alias("b"))
-                    .alias("content"),
-                    F.col("least.hash").alias("print"), F.col("least.line").alias("print_line")))
+    placed = (lines.withColumn("end", F.sum("n").over(
+        document.orderBy("line").rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("start", F.col("end") - F.col("n")))
+
+    def reaching(window: WindowSpec, full: Callable[[Column], Column]) -> Column:
+        """The window as a struct, null unless ``full`` holds for its number of words."""
+        hashes = F.collect_list("hash").over(window)
+        least = F.min(F.struct("hash", "line")).over(window)
+        return F.when(full(F.sum("n").over(window)), F.struct(
+            F.min("line").over(window).alias("line"), F.max("line").over(window).alias("last"),
+            F.struct(F.xxhash64(hashes).alias("a"), F.xxhash64(F.lit(1), hashes).alias("b")).alias("content"),
+            least["hash"].alias("print"), least["line"].alias("print_line")))
+
+    forward = reaching(document.orderBy("start").rangeBetween(0, min_words - 1), lambda held: held >= min_words)
+    # Full without its last line too: else the window forward from its first line is the same.
+    back = reaching(document.orderBy("end").rangeBetween(1 - min_words, 0),
+                    lambda held: held - F.col("n") >= min_words)
+    return (placed.select("id", "copy", forward.alias("forward"), back.alias("back"))
+            .select("id", "copy", F.explode(F.array_compact(F.array("forward", "back"))).alias("window"))
+            .select("id", "copy", "window.*"))
 
 
 def _repeated(rows: DataFrame, key: str, place) -> DataFrame:
