@@ -90,6 +90,15 @@ def test_repeated_runs_go_to_their_last_line(spark):
     assert (got[2], got[3], got[4], got[5]) == ("new\nother", "", "new\n\nother", docs[4][1])
 
 
+def test_document_delivered_twice_matches_others(spark):
+    passage = "\n".join(" ".join(invented_words(40 + i, 9)) for i in range(8))
+    docs = [(1, f"start\n{passage}"), (1, f"start\n{passage}"), (2, f"{passage}\nend"), (3, f"new\n{passage}"),
+            (3, f"new\n{passage}"), (None, "one line"), (None, "one line")]
+    got = line_dedup.without_repeated_lines(table(spark, docs)).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in got), key=str) == sorted(
+        [(1, docs[0][1])] * 2 + [(2, "end")] + [(3, "new")] * 2 + [(None, "one line")] * 2, key=str)
+
+
 @pytest.mark.parametrize("block", [512, 7])
 def test_groups_equal_comparison_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)

@@ -36,12 +36,16 @@ def line_windows(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
     window that is found from both of its ends is given once.
     """
     text = F.col(text_col).cast("string")
-    lines = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("copy"),
-                         F.posexplode(F.split(text, "\n")).alias("line", "words"))
-             .select("id", "copy", "line", F.trim(F.translate("words", "\t\r", "  ")).alias("words"))
-             .where(F.col("words") != "")
-             .select("id", "copy", "line", F.xxhash64("words").alias("hash"),
-                     (F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1).alias("n")))
+    words = F.transform(F.split(F.translate(text, "\t\r", "  "), "\n"), lambda line: F.trim(line))
+    hashed = F.transform(words, lambda line: F.struct(
+        F.xxhash64(line).alias("hash"),
+        F.when(line != "", F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("n")))
+    # One row per document before its lines become rows, however often it was delivered.
+    lines = (docs.where(text.isNotNull())
+             .select(F.col(id_col).alias("id"), F.xxhash64(text).alias("copy"), hashed.alias("lines"))
+             .groupBy("id", "copy").agg(F.any_value("lines").alias("lines"))
+             .select("id", "copy", F.posexplode("lines").alias("line", "of"))
+             .select("id", "copy", "line", "of.*").where(F.col("n").isNotNull()))
     document = Window.partitionBy("id", "copy")
     placed = (lines.withColumn("end", F.sum("n").over(
         document.orderBy("line").rowsBetween(Window.unboundedPreceding, 0)))
