@@ -31,6 +31,21 @@ def test_article_without_what_surrounds_it():
     assert main_text.main_text(PAGE) == "Title First paragraph & more, with a second line. Short. one two"
 
 
+@pytest.mark.parametrize("wrapped", [
+    '<div class="content-sidebar-wrap"><main>{}</main>{}</div>', '<div class="page has-sidebar"><p>{}</p>{}</div>',
+    '<div id="header-and-page"><article>{}</article><article>More.</article>{}</div>',
+    '<div class="main"><p>Motto.</p><div class="related-wrap"><article>{}</article>{}</div></div>',
+    '<div class="withComments"><div class="post">{}</div>{}</div>',
+    '<div class="layout-sidebar"><div class="post">{}</div>{}</div>'])
+def test_article_in_a_wrapper_named_after_other_parts(wrapped):
+    comments = '<div class="comments"><article><p>Great article! I enjoyed every word of it.</p></article></div>'
+    page = wrapped.format("<h1>Title</h1><p>The first paragraph of the article.</p>" + "<p>A further one, as long.</p>" * 9,
+                          comments)
+    text = main_text.main_text(page + '<div class="cookie-box"><p>We use cookies to improve this site.</p></div>')
+    assert "Title The first paragraph of the article." in text
+    assert "Great" not in text and "cookies" not in text
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("plain words", "plain words"), ("a < b", "a < b"), ("<p>Open <i>tags", "Open tags"),
     ("<p>x &lt;b&gt;&nbsp; y</p>", "x <b> y"), ("<script>never closed <p>text</p>", ""), ("<!-- <p>gone</p>", "")])

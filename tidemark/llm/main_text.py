@@ -50,6 +50,8 @@ _ASIDE_NAMES = frozenset(
     "menu modal nav navbar navigation newsletter notice notification notifications pager pagination popup privacy "
     "promo promoted promotion recommended related replies reply respond search share sharing sidebar signup skip "
     "social sponsor sponsored subscribe subscription tagcloud teaser toolbar topbar widget widgets".split())
+# Class names that say what an element has beside or below it, not what it is: has-sidebar, no-comments.
+_STATE = re.compile(r"(?<!\S)(?:has|with|without|no)(?=[-_A-Z])\S+")
 _ARTICLE_NAMES = frozenset("article story post entry content body main text".split())
 _SENTENCE = re.compile(r"[.!?;:。！？](?:[\"'»”)]*)(?:\s|$)")
 
@@ -64,13 +66,17 @@ class Block:
     tag: str
     aside: bool
     article: bool
+    # Numbers of the elements around it that are named like a part beside the article, outermost first.
+    named: tuple[int, ...] = ()
+    # Number of the article within the innermost of those: a main or article element, or negative if only named so.
+    holder: int = 0
 
 
 def blocks_of(page: str) -> list[Block]:
     """The blocks of text of a page in order; markup, scripts, styles and comments are gone."""
     out: list[Block] = []
-    # Open elements: (tag, number, aside, article, link)
-    stack: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+    # Open elements: (tag, number, aside, article, link, named, holder)
+    stack: list[tuple[str, int, bool, bool, bool, tuple[int, ...], int]] = [("", 0, False, False, False, (), 0)]
     text: list[str] = []
     linked = number = 0
 
@@ -80,7 +86,7 @@ def blocks_of(page: str) -> list[Block]:
         if words:
             own = next((e for e in reversed(stack) if e[0] not in _INLINE), stack[0])
             above = next((e for e in reversed(stack[:-1]) if e[0] not in _INLINE and e is not own), stack[0])
-            out.append(Block(words, linked, above[1], own[0], stack[-1][2], stack[-1][3]))
+            out.append(Block(words, linked, above[1], own[0], stack[-1][2], stack[-1][3], *stack[-1][5:]))
         text.clear()
         linked = 0
 
@@ -124,18 +130,44 @@ def blocks_of(page: str) -> list[Block]:
         hidden = False
         if attrs:
             for found in _NAMED.findall(attrs):
-                names.update(w.lower() for w in _WORD.findall(" ".join(found)))
+                names.update(w.lower() for w in _WORD.findall(_STATE.sub(" ", " ".join(found))))
             hidden = _HIDDEN.search(attrs) is not None
         above = stack[-1]
         number += 1
         article = above[3] or tag in _ARTICLE or bool(names & _ARTICLE_NAMES) and tag not in _INLINE
-        named_aside = bool(names & _ASIDE_NAMES) and tag not in ("body", "html", "article", "main")
-        stack.append((tag, number, above[2] or tag in _ASIDE or named_aside or hidden, article,
-                      above[4] or tag == "a"))
+        beside = bool(names & _ASIDE_NAMES)
+        named, holder = above[5:]
+        if beside and tag not in ("body", "html", "article", "main"):
+            named, holder = (*named, number), 0
+        elif (tag == "main" or tag == "article" and not beside) and holder <= 0:
+            holder = number
+        elif names & _ARTICLE_NAMES and not beside and tag not in _INLINE and not holder:
+            holder = -number
+        stack.append((tag, number, above[2] or tag in _ASIDE or hidden, article, above[4] or tag == "a", named, holder))
     flush()
+    wrappers = article_wrappers(out)
+    for block in out:
+        block.aside = block.aside or not wrappers.issuperset(block.named)
     return out
 
 
+def article_wrappers(blocks: list[Block]) -> frozenset[int]:
+    """Elements named like a part beside the article that in fact hold it, such as ``content-sidebar-wrap``.
+
+    The largest article inside such elements is compared with all text outside
+    of them.  If it is larger it must be the page's own, and the elements
+    around it are wrappers; comments and teasers are articles too, but short
+    ones.  An article that is only named so counts for a quarter of its length.
+    """
+    sizes: dict[tuple[tuple[int, ...], int], float] = {}
+    for block in blocks:
+        if not block.aside and (block.holder or not block.named):
+            place = (block.named, block.holder if block.named else 0)
+            size = len(block.text) - block.linked
+            sizes[place] = sizes.get(place, 0) + (size / 4 if place[1] < 0 else size)
+    return frozenset(max(sizes, key=sizes.__getitem__)[0]) if sizes else frozenset()
+
+
 def content_cost(block: Block) -> float:
     """Cost of calling a block boilerplate minus that of calling it content (log odds of content)."""
     if block.aside:
