@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from itertools import combinations
 
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -72,3 +74,23 @@ def without_repeats(docs, min_words):
             seen.update(runs)
         out.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
     return out
+
+
+def address_scores(urls, labelled, order=5):
+    """Log-likelihood differences per character under two models that count every string of ``(url, accepted)`` rows."""
+    def strings(address):
+        s = "\x02" * (order - 1) + address + "\x03"
+        return [s[i:i + order] for i in range(len(address) + 1)]
+
+    counts = [Counter(g[order - k:] for u, accepted in labelled if accepted == kind for g in strings(u)
+                      for k in range(order + 1)) for kind in (True, False)]
+
+    def ratio(gram):
+        p = [1 / 256, 1 / 256]
+        for k in range(1, order + 1):
+            context = gram[order - k:-1]
+            if any(c[context] for c in counts):
+                p = [(c[gram[order - k:]] + 2 * q) / (c[context] + 2) for c, q in zip(counts, p)]
+        return math.log(p[0] / p[1])
+
+    return [sum(map(ratio, strings(url))) / (len(url) + 1) for url in urls]

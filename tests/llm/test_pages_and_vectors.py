@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.llm import plain
 from tidemark.llm import main_text, url_filter, vector_search, warc
 from tidemark.llm.url_filter import ALLOW, BLOCK, UrlRule
 
@@ -94,6 +95,17 @@ def test_rules_and_models_judge_addresses(spark):
     assert all(r["verdict"] in (ALLOW, BLOCK) for r in got.values())
 
 
+def test_rare_strings_count_among_many_addresses(spark):
+    rng = random.Random(2)
+    urls = [f"https://{rng.randrange(10**9)}-{rng.randrange(10**9)}.{('org', 'com')[i % 2]}/page/{i}" for i in range(4000)]
+    asked = ["https://" + urls[i][8:27] + ".net/é" for i in range(20)] + [""]
+    pages = spark.createDataFrame([(u,) for u in urls + asked], "url string")
+    held = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+    learnt = [(r["url"], ".org/" in r["url"]) for r in pages.where(~held).collect() if r["url"] not in asked]
+    got = {r["url"]: r["score"] for r in url_filter.judge_urls(pages, RULES).collect()}
+    assert [got[u] for u in asked] == pytest.approx(plain.address_scores(asked, learnt), abs=1e-6)
+
+
 def test_addresses_without_any_rule_or_row(spark):
     pages = spark.createDataFrame([(1, "http://a.net/")], "page_id long, url string")
     assert [(r["verdict"], r["score"]) for r in url_filter.judge_urls(pages, RULES).collect()] == [(ALLOW, 0.0)]

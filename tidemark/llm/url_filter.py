@@ -1,33 +1,34 @@
 """URL filter: rules first, a ratio of two character language models for the rest.
 
 Addresses that a rule accepts or rejects train two variable-order Markov
-models over characters.  A context is kept only if it holds at least
-``min_share`` of all training characters, so a frequent prefix is predicted
-from a long context and a rare one backs off to a shorter context; each order
-is smoothed with the next shorter one.  An address without a rule is accepted
-when the difference of both log-likelihoods per character reaches a threshold
-calibrated on addresses that neither model was trained on.
-
-Because a kept context has a fixed share of the corpus, the model has at most
-``order / min_share`` entries at any input size; only that model and a
-histogram of scores reach the driver.
+models over characters.  Every string up to the order's length is counted, so
+the models grow with the addresses they learn from; each order is smoothed
+with the next shorter one, and a context never seen backs off to it.  An
+address without a rule is accepted when the difference of both
+log-likelihoods per character reaches a threshold calibrated on addresses
+that neither model was trained on.
+
+The counts stay in a stored table.  Each distinct string of the addresses is
+joined with it once, and the addresses with the result; only the totals and
+a histogram of scores reach the driver.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import small_side, stored
+
 ALLOW, BLOCK = "allow", "block"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Padding before the first and after the last character of an address.
 _START, _END = "\x02", "\x03"
+# Log ratios are summed in whole units of this fraction.
+_UNITS = 1e10
 # One address in so many is kept from training and used to set the threshold.
 _CALIBRATION_FOLDS = 5
 
@@ -45,16 +46,6 @@ class UrlRule:
         return self.host + self.path
 
 
-@dataclass(frozen=True)
-class UrlModel:
-    """Counts of character strings in accepted and rejected addresses, and the threshold."""
-
-    order: int
-    counts: dict[str, tuple[int, int]]
-    totals: tuple[int, int]
-    threshold: float = 0.0
-
-
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -76,74 +67,76 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return found
 
 
-def train_model(labelled: DataFrame, order: int = 5, min_share: float = 2e-5) -> UrlModel:
-    """Fit both models on ``(url, accepted)`` rows; every row counts.
+def _strings(url: str, order: int) -> Column:
+    """All strings of ``order`` characters in column ``url``, padded so that one ends at each character and the end."""
+    return F.expr(f"transform(sequence(1, length({url}) - {order - 1}), i -> substring({url}, i, {order}))")
+
 
-    Only strings of ``order`` characters are counted over the corpus (with
-    map-side combining); shorter ones are sums over those that end in them.
+def _padded(url: Column, order: int) -> Column:
+    return F.concat(F.lit(_START * (order - 1)), url, F.lit(_END))
+
+
+def string_counts(labelled: DataFrame, order: int = 5) -> DataFrame:
+    """``(gram, accepted, rejected)``: occurrences of each string of up to ``order`` characters.
+
+    ``labelled`` has rows ``(url, accepted)``; every row counts.  Only strings
+    of ``order`` characters are counted over the addresses (with map-side
+    combining); shorter ones are sums over those that end in them.
     """
-    padded = F.concat(F.lit(_START * (order - 1)), F.col("url"), F.lit(_END))
-    grams = (labelled.select(F.col("accepted").cast("long").alias("a"), padded.alias("s"))
-             .select("a", F.explode(F.expr(f"transform(sequence(1, length(s) - {order - 1}), "
-                                           f"i -> substring(s, i, {order}))")).alias("gram"))
-             .groupBy("gram").agg(F.sum("a").alias("accepted"), F.sum(1 - F.col("a")).alias("rejected")))
+    sums = F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")
+    grams = (labelled.select(F.col("accepted").cast("long").alias("a"), _padded(F.col("url"), order).alias("s"))
+             .select(F.col("a").alias("accepted"), (1 - F.col("a")).alias("rejected"),
+                     F.explode(_strings("s", order)).alias("gram"))
+             .groupBy("gram").agg(*sums))
     shorter = F.explode(F.expr(f"transform(sequence(0, {order}), k -> right(gram, k))"))
-    counted = (grams.select(shorter.alias("gram"), "accepted", "rejected")
-               .groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
-               .cache())
-    try:
-        total = counted.where(F.col("gram") == "").first()
-        totals = (total["accepted"], total["rejected"]) if total else (0, 0)
-        least = min_share * sum(totals)
-        kept = counted.where(F.col("accepted") + F.col("rejected") >= least).toPandas()
-    finally:
-        counted.unpersist()
-    counts = dict(zip(kept["gram"], zip(kept["accepted"].tolist(), kept["rejected"].tolist())))
-    return UrlModel(order, counts, totals)
-
-
-def log_ratio(model: UrlModel) -> Callable[[str], float]:
-    """Log-likelihood difference per character (accepted minus rejected) of an address."""
-    counts, order = model.counts, model.order
-    known: dict[str, float] = {}
-
-    def last_character(gram: str) -> float:
-        """Log ratio of the last character given those before it, both models smoothed order by order."""
-        p = [1 / 256, 1 / 256]
-        for k in range(1, len(gram) + 1):
-            context = counts.get(gram[-k:-1]) if k > 1 else model.totals
-            if context is None:
-                break
-            seen = counts.get(gram[-k:], (0, 0))
-            p = [(n + 2 * q) / (of + 2) for n, of, q in zip(seen, context, p)]
-        return math.log(p[0] / p[1])
-
-    def score(url: str) -> float:
-        s = _START * (order - 1) + url + _END
-        total = 0.0
-        for i in range(len(url) + 1):
-            gram = s[i:i + order]
-            value = known.get(gram)
-            if value is None:
-                if len(known) > 500_000:
-                    known.clear()
-                value = known[gram] = last_character(gram)
-            total += value
-        return total / (len(url) + 1)
-
-    return score
-
-
-def score_urls(url: Column, model: UrlModel) -> Column:
-    """The length-normalised log-likelihood difference as a column."""
-
-    @F.pandas_udf("double")
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        score = log_ratio(model)
-        for urls in batches:
-            yield pd.Series([score(u) for u in urls], dtype="float64")
-
-    return scores(url)
+    return grams.select(shorter.alias("gram"), "accepted", "rejected").groupBy("gram").agg(*sums)
+
+
+def log_ratios(grams: DataFrame, counts: DataFrame, order: int = 5) -> DataFrame:
+    """``(gram, ratio)``: log ratio of each string's last character given those before it.
+
+    Both models are smoothed order by order.  ``grams`` holds distinct strings
+    of ``order`` characters, ``counts`` is a stored result of ``string_counts``.
+    """
+    total = counts.where(F.col("gram") == "").first()
+    seen = {k: small_side(counts.where(F.length("gram") == k), 64) for k in range(1, order + 1)}
+
+    def look_up(rows: DataFrame, key: Column, k: int, yes: str, no: str) -> DataFrame:
+        found = seen[k].select(F.col("gram").alias("key"), F.col("accepted").alias(yes), F.col("rejected").alias(no))
+        return rows.withColumn("part", key).join(found, F.col("part") == F.col("key"), "left").drop("part", "key")
+
+    out = grams.select("gram", F.lit(1 / 256).alias("p"), F.lit(1 / 256).alias("q"))
+    for k in range(1, order + 1):
+        if k == 1:
+            out = out.withColumns({"of_p": F.lit(total["accepted"] if total else 0),
+                                   "of_q": F.lit(total["rejected"] if total else 0)})
+        else:
+            out = look_up(out, F.expr(f"substring(gram, {order - k + 1}, {k - 1})"), k - 1, "of_p", "of_q")
+        out = look_up(out, F.expr(f"right(gram, {k})"), k, "n_p", "n_q")
+        out = out.select("gram", *(
+            F.when(F.col(f"of_{m}").isNull(), F.col(m))
+            .otherwise((F.coalesce(f"n_{m}", F.lit(0)) + 2 * F.col(m)) / (F.col(f"of_{m}") + 2)).alias(m)
+            for m in ("p", "q")))
+    return out.select("gram", F.log(F.col("p") / F.col("q")).alias("ratio"))
+
+
+def address_key(url: Column) -> Column:
+    """A 128-bit hash that stands for an address in joins."""
+    return F.struct(F.xxhash64(url).alias("a"), F.xxhash64(F.lit(1), url).alias("b"))
+
+
+def score_urls(urls: DataFrame, counts: DataFrame, order: int = 5) -> DataFrame:
+    """``(key, score)``: log-likelihood difference per character of each distinct address in column ``url``.
+
+    Ratios are summed as whole numbers, so that the order of rows can't change a score.
+    """
+    strings = (urls.select("url").distinct()
+               .select(address_key(F.col("url")).alias("key"), _padded(F.col("url"), order).alias("s"))
+               .select("key", F.explode(_strings("s", order)).alias("gram")))
+    ratios = stored(log_ratios(strings.select("gram").distinct(), counts, order)
+                    .select("gram", F.round(F.col("ratio") * _UNITS).cast("long").alias("units")), "url-ratios")
+    return (strings.join(small_side(ratios, 64), "gram")
+            .groupBy("key").agg((F.sum("units") / F.count("units") / _UNITS).alias("score")))
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
@@ -169,7 +162,7 @@ def calibrated_threshold(scored: DataFrame) -> float:
     return cut
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], order: int = 5, min_share: float = 2e-5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], order: int = 5) -> DataFrame:
     """Add ``host, path, rule, verdict, score`` to each row of ``pages`` (needs a ``url`` column).
 
     A rule decides where one fits; elsewhere the models do.  A null or empty
@@ -184,12 +177,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], order: int = 5, min_s
              .where(F.col("v").isNotNull())
              .select("url", (F.col("v") == ALLOW).alias("accepted"),
                      (F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("held")))
-    model = train_model(ruled.where(~F.col("held")), order, min_share)
-    threshold = calibrated_threshold(ruled.where("held").select(score_urls(F.col("url"), model).alias("score"),
-                                                                "accepted"))
+    counts = stored(string_counts(ruled.where(~F.col("held")), order), "url-strings")
+    scores = small_side(stored(score_urls(pages.select(url.alias("url")), counts, order), "url-scores"), 32)
+    threshold = calibrated_threshold(ruled.where("held").withColumn("key", address_key(F.col("url")))
+                                     .join(scores, "key").select("score", "accepted"))
+    scores = scores.select(F.col("key").alias("_url_key"), "score")
     judged = (pages.drop(*added)
-              .withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url")),
-                            "score": score_urls(url, model)})
+              .withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+              .join(scores, address_key(url) == F.col("_url_key"), "left").drop("_url_key")
               .withColumn("_url_rule", matching_rule(F.col("host"), F.col("path"), rules)))
     own = F.when(F.col("score") >= threshold, ALLOW).otherwise(BLOCK)
     return (judged.withColumns({"rule": F.col("_url_rule.rule"), "verdict": F.coalesce("_url_rule.verdict", own)})
