@@ -15,9 +15,9 @@ def shingles(text, width=5):
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def groups(docs, percent=75):
+def groups(docs, percent=75, width=5):
     """Smallest reachable id for each ``(id, text)`` row, by comparing all pairs."""
-    sets = [shingles(text) for _, text in docs]
+    sets = [shingles(text, width) for _, text in docs]
     root = list(range(len(docs)))
 
     def find(i):
@@ -94,3 +94,19 @@ def address_scores(urls, labelled, order=5):
         return math.log(p[0] / p[1])
 
     return [sum(map(ratio, strings(url))) / (len(url) + 1) for url in urls]
+
+
+ASCII_SPACES = {c: " " for c in range(9, 14)}
+
+
+def periodic_runs(words):
+    """``(start, length, period)`` of every run, by comparing the words at every distance."""
+    found = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        for i in range(len(words) - period + 1):
+            if i == len(words) - period or words[i] != words[i + period]:
+                if i + period - start >= max(12, 2 * period):
+                    found.setdefault((start, i + period), period)
+                start = i + 1
+    return sorted(((s, e - s, p) for (s, e), p in found.items()), key=lambda r: (r[0], r[2]))

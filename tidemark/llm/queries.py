@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, line_dedup, main_text, near_duplicates, packing, token_counts, toxicity,
-                          url_filter, vector_search, warc)
+from tidemark.llm import (decontamination, line_dedup, main_text, near_duplicates, packing, set_join, token_counts,
+                          toxicity, url_filter, vector_search, warc)
 from tidemark.llm.url_filter import ALLOW, BLOCK, UrlRule
 from tidemark.sources.tables import read_table
 
@@ -98,3 +98,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive all pages, normalise the archives and read every record back."""
     records = warc.archive_pages(read_table(spark, base_dir, "pages", spread=True))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 85% of their four-word shingles."""
+    return set_join.linked_documents(read_table(spark, base_dir, "documents", spread=True))
