@@ -13,7 +13,7 @@ from tidemark.functions.json import ENVELOPE_FIELDS, object_reject_reason, with_
 from tidemark.operators import apps, enrich, spatial, warehouse
 
 ACCEPTED = ['{"id":1}', ' {"id":1}\n', '{"id":"}{"}', "{}", '{"id":1,"data":"odd"}']
-REFUSED = ['{"id":1} junk }', '{"id":1}{"id":2}', '{"id":1},{"id":2}', "{'id':1}", '{"id":NaN}', '{"id":1', "[{}]", "x"]
+REFUSED = ['{"id":1} junk }', '{"id":1} , 0]  }', '{"id":1}{"id":2}', '{"id":1},{"id":2}', "{'id':1}", '{"id":NaN}', '{"id":1', "[{}]", "x"]
 
 
 def test_exactly_one_json_object_is_accepted(spark):

@@ -66,8 +66,11 @@ def object_reject_reason(value: Column, parsed: Column) -> Column:
     strict parse without a schema confirms for those rare rows only.
     """
     trimmed = F.btrim(value, F.lit(" \t\r\n"))
-    # The parser stops at the end of the first object; as an element of a list, text after it is an error.
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2, F.lit(False))
+    # The parser stops at the end of the first object.  In a list the message must be followed by its own hash,
+    # which text that closes the list early can't contain.
+    mark = F.xxhash64(value).cast("string")
+    alone = F.coalesce(F.get_json_object(F.concat(F.lit("["), value, F.lit(","), mark, F.lit("]")), "$[1]") == mark,
+                       F.lit(False))
     complete = trimmed.startswith("{") & trimmed.endswith("}") & alone
     flagged = parsed[CORRUPT].isNotNull()
     return (F.when(value.isNull(), F.lit("null"))
