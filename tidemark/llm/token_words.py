@@ -122,7 +122,7 @@ class WordIds:
             self.state["mark"] = probe[4][0] if probe[4] else -1
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids  # without offsets
 
     def _reset(self) -> None:
         self.state.update(place={}, start=np.zeros(1024, np.int64), size=np.zeros(1024, np.int32),
