@@ -11,7 +11,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidemark.llm import packing, token_counts
+from tidemark.llm import packing, token_counts, token_words
 from tidemark.llm.token_words import PieceCounts, WordIds, load_tokenizer
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -74,3 +74,11 @@ def test_packed_pieces_restore_every_document(spark):
     starts = Counter((r["doc_id"], r["piece"], tuple(r["ids"])) for r in rows)
     assert starts == Counter((i, p, ids[s:s + 64]) for (i, _), ids in zip(docs, whole)
                              for p, s in enumerate(range(0, len(ids), 64)))
+
+
+def test_ids_stay_right_when_the_word_memory_overflows(monkeypatch):
+    monkeypatch.setattr(token_words, "MAX_KNOWN", 40)
+    texts = [" ".join(f"word{i * k % 97} common{i % 3}" for i in range(30)) for k in range(1, 12)]
+    words = WordIds(WORDS)
+    got = [ids.tolist() for text in texts for ids in words.encode([text])]
+    assert got == [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 
@@ -105,6 +105,12 @@ class PieceCounts:
         return [total + sum(map(known, pieces[1:])) for total, pieces in zip(totals, cut)]
 
 
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Indices of runs of ``sizes`` elements from ``starts`` on, one run after the other."""
+    sizes = sizes.astype(np.int64)
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 class WordIds:
     """Token ids of texts under a tokenizer that drops white space.
 
@@ -126,12 +132,23 @@ class WordIds:
 
     def _reset(self) -> None:
         self.state.update(place={}, start=np.zeros(1024, np.int64), size=np.zeros(1024, np.int32),
-                          ids=np.zeros(4096, np.uint32), used=0)
+                          again=np.zeros(1024, bool), ids=np.zeros(4096, np.uint32), used=0)
+
+    def _forget(self) -> None:
+        """Keep only words that came up again after they were learnt, if those are few enough."""
+        state = self.state
+        words, at = list(compress(state["place"], state["again"])), np.flatnonzero(state["again"])
+        sizes = state["size"][at]
+        ids = state["ids"][_places(state["start"][at], sizes)]
+        self._reset()
+        if len(words) <= MAX_KNOWN // 2:
+            self._add(words, ids, sizes)
 
     def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         state, at = self.state, len(self.state["place"])
         state["place"].update(zip(words, range(at, at + len(words))))
-        for name, need in (("start", at + len(words)), ("size", at + len(words)), ("ids", state["used"] + len(ids))):
+        last = at + len(words)
+        for name, need in (("start", last), ("size", last), ("again", last), ("ids", state["used"] + len(ids))):
             if need > len(state[name]):
                 state[name] = np.concatenate([state[name], np.zeros(max(need, len(state[name])), state[name].dtype)])
         state["start"][at:at + len(words)] = state["used"] + np.cumsum(sizes) - sizes
@@ -156,16 +173,16 @@ class WordIds:
             return [np.array(e.ids, dtype=np.uint32) for run in byte_batches(texts)
                     for e in self.tokenizer.encode_batch_fast(run, add_special_tokens=False)]
         if len(self.state["place"]) > MAX_KNOWN:
-            self._reset()
+            self._forget()
         # Only spaces and line feeds cut a text: both are white space to every tokenizer.
         cut = [[w for w in text.replace("\n", " ").split(" ") if w] for text in texts]
+        known = len(self.state["place"])
         unknown = set().union(*cut) - self.state["place"].keys()
         if unknown:
             self._learn(unknown)
         state, out = self.state, []
         for words in cut:
             at = np.fromiter(map(state["place"].get, words, repeat(-1)), np.int64, len(words))
-            sizes = state["size"][at].astype(np.int64)
-            shift = state["start"][at] - (np.cumsum(sizes) - sizes)
-            out.append(state["ids"][np.repeat(shift, sizes) + np.arange(sizes.sum())])
+            state["again"][at[at < known]] = True
+            out.append(state["ids"][_places(state["start"][at], state["size"][at])])
         return out
