@@ -60,7 +60,7 @@ def test_snapshot_as_of_join_matches_broadcast_path(spark, sf001):
     envs = changelog.parsed_envelopes(spark, sf001)
     rules = changelog.rules(spark, sf001)
     broadcast = sorted((tuple(r) for r in routing.routing_stats(envs, rules).collect()), key=repr)
-    as_of = sorted((tuple(r) for r in routing.routing_stats(envs, rules, max_broadcast=0).collect()), key=repr)
+    as_of = sorted((tuple(r) for r in routing.routing_stats(envs, rules, max_compared=0).collect()), key=repr)
     assert as_of == broadcast
-    plan = physical_plan(routing.with_snapshot(envs, rules, max_broadcast=0))
+    plan = physical_plan(routing.with_snapshot(envs, rules, max_compared=0))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan

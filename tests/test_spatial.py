@@ -142,6 +142,54 @@ def test_sql_overlaps_match_python_reference(spark):
     assert got == want and len(want) > 10
 
 
+def _blocks(rnd):
+    """A concave outline on whole numbers (a comb of columns on a common base) and the unit squares it covers."""
+    x, y, base = rnd.randint(0, 12), rnd.randint(0, 12), rnd.randint(1, 3)
+    heights = [base + rnd.randint(0, 6) for _ in range(rnd.randint(2, 7))]
+    ring = [(x, y)]
+    for i, h in enumerate(heights):
+        ring += [(x + i, y + h), (x + i + 1, y + h)]
+    ring += [(x + len(heights), y), (x, y)]
+    cells = {(x + i, y + j) for i, h in enumerate(heights) for j in range(h)}
+    if rnd.random() < 0.5:  # turned by a quarter, so that combs meet from two sides
+        ring, cells = [(b, a) for a, b in ring], {(b, a) for a, b in cells}
+    return ring, cells
+
+
+@pytest.mark.parametrize("unit, shift", [(1, 0), (0.1, 7000.3), (1000, -3_000_000)])
+def test_concave_overlaps_equal_shared_squares(spark, unit, shift):
+    rnd = random.Random(11)
+    shapes = [_blocks(rnd) for _ in range(70)]
+    wkt = ["POLYGON ((" + ", ".join(f"{x * unit + shift} {y * unit + shift}" for x, y in ring) + "))"
+           for ring, _ in shapes]
+    zones = spatial.zones(spatial.geometry_table(_features(spark, [("zone", w) for w in wkt])))
+    got = {(r.zone_a, r.zone_b) for r in spatial.overlaps_pairs(zones, cell=4.0 * unit).collect()}
+    covered = list(enumerate((cells for _, cells in shapes), start=1))
+    want = {(i, j) for i, a in covered for j, b in covered if i < j and a & b and a - b and b - a}
+    assert got == want and len(want) > 100
+
+
+def test_overlaps_of_any_shape_and_size(spark):
+    items = [("zone", "POLYGON ((0 0, 20000 0, 20000 20000, 0 20000, 0 0))"),                # 1 a large zone
+             ("zone", "POLYGON ((20001 5, 19999.9 5.01, 20001 5.02, 20001 5))"),             # 2 a thin triangle into it
+             ("zone", "POLYGON ((-10 -10, -1 -10, -1 -7, -7 -7, -7 -1, -10 -1, -10 -10))"),  # 3 and 4: an L and
+             ("zone", "POLYGON ((-8 -8, -8 1, -5 1, -5 -5, 1 -5, 1 -8, -8 -8))"),            # one across its inner corner
+             ("zone", "POLYGON ((-2500000 -2500000, 2500000 -2500000, 2500000 -9, -2500000 -9, -2500000 -2500000))"),
+             ("zone", "POLYGON ((20000 100, 20010 90, 20010 110, 20000 100))")]              # 6 touches 1 in a point
+    geoms = spatial.geometry_table(_features(spark, items))
+    pairs = {(r.zone_a, r.zone_b) for r in spatial.overlaps_pairs(spatial.zones(geoms)).collect()}
+    assert pairs == {(1, 2), (3, 4), (3, 5)}
+    positions = spark.createDataFrame([(1, 5.0, 5.0), (2, -9.5, -9.5), (3, 2e6, -1e6)], "pos_id long, x double, y double")
+    inside = {tuple(r) for r in spatial.contains_pairs(spatial.zones(geoms), positions, cell=1.0).collect()}
+    assert inside == {(1, 1), (3, 2), (5, 2), (5, 3)}
+
+
+def test_no_zones(spark):
+    none = spatial.zones(spatial.geometry_table(_features(spark, [("zone", None), ("route", "LINESTRING (0 0, 1 1)")])))
+    positions = spark.createDataFrame([(1, 5.0, 5.0)], "pos_id long, x double, y double")
+    assert spatial.overlaps_pairs(none).count() == 0 and spatial.contains_pairs(none, positions).count() == 0
+
+
 def test_table_overlaps_match_python_reference(spark, data_dir):
     base = os.path.join(data_dir, "sf0.1")
     zones = [(g.feature_id, [[[p.x, p.y] for p in ring] for ring in g.rings])

@@ -22,6 +22,8 @@ POLYGON_RE = rf"^POLYGON ?\( ?{_LIST}(?: ?, ?{_LIST})*+ ?\)$"
 
 # Distance below which a point counts as lying on a segment.
 ON_EDGE_TOLERANCE = 1e-9
+# Rounding of distances, as a share of the coordinates they come from.
+ROUNDING = 1e-14
 
 
 def parse_wkt(wkt: Column) -> Column:
@@ -117,102 +119,110 @@ def line_meets_polygon_sql(line: str, rings: str) -> str:
     return f"({edges} OR {polygon_interior_sql(rings, first)})"
 
 
-def grid_cells(min_x: Column, min_y: Column, max_x: Column, max_y: Column, cell: float) -> Column:
-    """Every grid cell ``(cx, cy)`` a bounding box touches, as an array of structs."""
+def grid_cells(min_x: Column, min_y: Column, max_x: Column, max_y: Column, cell: Column) -> Column:
+    """Every grid cell ``(cx, cy)`` of side ``cell`` that a bounding box touches, as an array of structs."""
     xs = F.sequence(F.floor(min_x / cell), F.floor(max_x / cell))
     ys = F.sequence(F.floor(min_y / cell), F.floor(max_y / cell))
     return F.flatten(F.transform(xs, lambda cx: F.transform(
         ys, lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
 
 
-def cell_of(x: Column, y: Column, cell: float) -> list[Column]:
-    return [F.floor(x / cell).alias("cx"), F.floor(y / cell).alias("cy")]
+def polygon_edges(rings: Column) -> Column:
+    """The edges of a polygon, each directed so that the polygon's inside lies to its left.
 
+    An edge runs from ``x, y`` to ``to_x, to_y``; it has a unit direction ``ux, uy``, a ``length``
+    and ``near``, the distance below which rounding can't tell a point from the edge.
+    """
+    def edge(a: Column, b: Column) -> Column:
+        length = F.sqrt(F.pow(b["x"] - a["x"], 2) + F.pow(b["y"] - a["y"], 2))
+        reach = F.greatest(*[F.abs(p[c]) for p in (a, b) for c in ("x", "y")])
+        return F.struct(a["x"].alias("x"), a["y"].alias("y"), b["x"].alias("to_x"), b["y"].alias("to_y"),
+                        ((b["x"] - a["x"]) / length).alias("ux"), ((b["y"] - a["y"]) / length).alias("uy"),
+                        length.alias("length"), F.greatest(F.lit(ON_EDGE_TOLERANCE), reach * ROUNDING).alias("near"))
 
-# Overlap of polygons by area: rings are clipped against each other
-# (Sutherland-Hodgman, which needs a convex clipping ring) and holes are
-# handled by inclusion-exclusion over every shell/hole pair.
+    def directed(ring: Column, number: Column) -> Column:
+        start, end = F.slice(ring, 1, F.size(ring) - 1), F.slice(ring, 2, F.size(ring) - 1)
+        # Areas are taken from the first point, so that far-off coordinates don't drown small rings.
+        origin = F.element_at(ring, 1)
+        parts = F.zip_with(start, end, lambda a, b: (a["x"] - origin["x"]) * (b["y"] - origin["y"])
+                           - (b["x"] - origin["x"]) * (a["y"] - origin["y"]))
+        left = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part) > 0
+        distinct = lambda a, b: F.when((a["x"] != b["x"]) | (a["y"] != b["y"]), edge(a, b))
+        return F.when(left == (number == 0), F.zip_with(start, end, distinct)).otherwise(
+            F.zip_with(end, start, distinct))
 
-_POINT_ARRAY = "array<struct<x:double,y:double>>"
+    return F.array_compact(F.flatten(F.transform(rings, directed)))
 
 
-def _side(a: str, b: str, p: str) -> str:
-    return f"(({b}.x - {a}.x) * ({p}.y - {a}.y) - ({b}.y - {a}.y) * ({p}.x - {a}.x))"
+def _offset(edge: Column, x: Column, y: Column) -> Column:
+    """Signed distance of a point from the line through an edge, positive to its left."""
+    return edge["ux"] * (y - edge["y"]) - edge["uy"] * (x - edge["x"])
 
 
-def _open_ring(ring: str) -> str:
-    return f"slice({ring}, 1, size({ring}) - 1)"
+def _along(edge: Column, x: Column, y: Column) -> Column:
+    """How far along an edge a point lies."""
+    return edge["ux"] * (x - edge["x"]) + edge["uy"] * (y - edge["y"])
 
 
-def _bind(expr: str, name: str, body: str, zero: str = "CAST(0.0 AS DOUBLE)") -> str:
-    """SQL: evaluate ``expr`` once, call it ``name`` inside ``body`` (a one-element aggregate)."""
-    return f"aggregate(array({expr}), {zero}, (unused_{name}, {name}) -> {body})"
+INSIDE, OUTSIDE, SAME_SIDE, OTHER_SIDE = "inside", "outside", "same side", "other side"
 
 
-def shoelace_sql(points: str) -> str:
-    """SQL: twice the signed area of an open ring given as a variable or column name."""
-    nxt = f"element_at({points}, CASE WHEN sh_i = size({points}) THEN 1 ELSE sh_i + 1 END)"
-    cur = f"element_at({points}, sh_i)"
-    return (f"CASE WHEN size({points}) = 0 THEN CAST(0.0 AS DOUBLE) ELSE "
-            f"aggregate(sequence(1, size({points})), CAST(0.0 AS DOUBLE), (sh_acc, sh_i) -> "
-            f"sh_acc + {cur}.x * {nxt}.y - {nxt}.x * {cur}.y) END")
+def boundary_places(edges: Column, others: Column) -> Column:
+    """Where the boundary of one polygon runs in relation to another, as an array of distinct places.
 
+    Edges are split where they meet the other boundary.  Each part then lies
+    wholly ``inside`` or ``outside`` the other polygon or on its boundary, with
+    both insides on the ``same side`` or each on the ``other side`` of it.
+    """
+    def cuts(edge: Column) -> Column:
+        def meeting(other: Column) -> Column:
+            near = F.greatest(edge["near"], other["near"])
+            first, last = _offset(other, edge["x"], edge["y"]), _offset(other, edge["to_x"], edge["to_y"])
+            low, high = _offset(edge, other["x"], other["y"]), _offset(edge, other["to_x"], other["to_y"])
+            crossing = (first * last < 0) & (F.least(low, high) <= near) & (F.greatest(low, high) >= -near)
+            return F.array(F.when(crossing, edge["length"] * first / (first - last)),
+                           F.when(F.abs(low) <= near, _along(edge, other["x"], other["y"])))
 
-def ring_area_sql(ring: str) -> str:
-    """SQL: area of a closed ring."""
-    return _bind(_open_ring(ring), "ra_pts", f"abs({shoelace_sql('ra_pts')}) / 2")
+        found = F.filter(F.flatten(F.transform(others, meeting)), lambda at: (at > 0) & (at < edge["length"]))
+        return F.array_sort(F.concat(F.array(F.lit(0.0), edge["length"]), found))
 
+    def place(edge: Column, x: Column, y: Column) -> Column:
+        def touches(other: Column) -> Column:
+            near = F.greatest(edge["near"], other["near"])
+            return (F.abs(_offset(other, x, y)) <= near) & _along(other, x, y).between(-near, other["length"] + near)
 
-def convex_sql(ring: str) -> str:
-    """SQL: the closed ring turns the same way at every vertex (collinear vertices allowed)."""
-    a = "element_at(cv_pts, cv_i)"
-    b = "element_at(cv_pts, (cv_i % size(cv_pts)) + 1)"
-    c = "element_at(cv_pts, ((cv_i + 1) % size(cv_pts)) + 1)"
-    cross = f"(({b}.x - {a}.x) * ({c}.y - {b}.y) - ({b}.y - {a}.y) * ({c}.x - {b}.x))"
-    crosses = f"transform(sequence(1, size(cv_pts)), cv_i -> {cross})"
-    test = f"(forall({crosses}, cv_v -> cv_v >= 0) OR forall({crosses}, cv_v -> cv_v <= 0))"
-    return _bind(_open_ring(ring), "cv_pts", test, zero="false")
+        def crossed(odd: Column, other: Column) -> Column:
+            to_the_right = (_offset(other, x, y) > 0) == (other["to_y"] > other["y"])
+            return odd != (((other["y"] > y) != (other["to_y"] > y)) & to_the_right)
 
+        def side(other: Column) -> Column:
+            return F.when(edge["ux"] * other["ux"] + edge["uy"] * other["uy"] > 0, SAME_SIDE).otherwise(OTHER_SIDE)
 
-def _clip_sql(subject: str, clipper: str) -> str:
-    """SQL: the part of closed ring ``subject`` inside closed convex ring ``clipper``, as an open ring."""
-    orient = _bind(_open_ring(clipper), "or_pts", shoelace_sql("or_pts"))
-    ccw = f"CASE WHEN {orient} < 0 THEN reverse({clipper}) ELSE {clipper} END"
-    a, b = "element_at(cl_ring, cl_k)", "element_at(cl_ring, cl_k + 1)"
-    pairs = ("transform(sequence(1, size(cl_acc)), cl_i -> named_struct("
-             "'c', element_at(cl_acc, cl_i), "
-             "'p', element_at(cl_acc, CASE WHEN cl_i = 1 THEN size(cl_acc) ELSE cl_i - 1 END)))")
-    sided = (f"transform({pairs}, cl_q -> named_struct('c', cl_q.c, 'p', cl_q.p, "
-             f"'sc', {_side(a, b, 'cl_q.c')}, 'sp', {_side(a, b, 'cl_q.p')}))")
-    cut = ("named_struct('x', cl_w.p.x + (cl_w.sp / (cl_w.sp - cl_w.sc)) * (cl_w.c.x - cl_w.p.x), "
-           "'y', cl_w.p.y + (cl_w.sp / (cl_w.sp - cl_w.sc)) * (cl_w.c.y - cl_w.p.y))")
-    step = (f"flatten(transform({sided}, cl_w -> CASE "
-            f"WHEN cl_w.sc >= 0 AND cl_w.sp >= 0 THEN array(cl_w.c) "
-            f"WHEN cl_w.sc >= 0 THEN array({cut}, cl_w.c) "
-            f"WHEN cl_w.sp >= 0 THEN array({cut}) "
-            f"ELSE CAST(array() AS {_POINT_ARRAY}) END))")
-    body = f"CASE WHEN size(cl_acc) = 0 THEN cl_acc ELSE {step} END"
-    loop = f"aggregate(sequence(1, size(cl_ring) - 1), {_open_ring(subject)}, (cl_acc, cl_k) -> {body})"
-    return _bind(ccw, "cl_ring", loop, zero=f"CAST(array() AS {_POINT_ARRAY})")
+        shared = F.get(F.transform(F.filter(others, touches), side), 0)
+        return F.coalesce(shared, F.when(F.aggregate(others, F.lit(False), crossed), INSIDE).otherwise(OUTSIDE))
 
+    def places(edge: Column) -> Column:
+        def parts(at: Column) -> Column:
+            pairs = F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at) - 1),
+                               lambda a, b: F.when(b - a > 10 * edge["near"], (a + b) / 2))
+            points = F.transform(F.array_compact(pairs), lambda m: F.struct(
+                (edge["x"] + edge["ux"] * m).alias("x"), (edge["y"] + edge["uy"] * m).alias("y")))
+            return F.transform(points, lambda p: place(edge, p["x"], p["y"]))
 
-def ring_overlap_area_sql(r: str, s: str) -> str:
-    """SQL: area shared by two closed rings; null when neither is convex."""
-    by_s = _bind(_clip_sql(r, s), "ov_pts", f"abs({shoelace_sql('ov_pts')}) / 2")
-    by_r = _bind(_clip_sql(s, r), "ov_pts", f"abs({shoelace_sql('ov_pts')}) / 2")
-    return f"CASE WHEN {convex_sql(s)} THEN {by_s} WHEN {convex_sql(r)} THEN {by_r} END"
+        return F.flatten(F.transform(F.array(cuts(edge)), parts))
 
+    return F.array_distinct(F.flatten(F.transform(edges, places)))
 
-def polygon_area_sql(rings: str) -> str:
-    """SQL: shell area minus hole areas."""
-    holes = (f"aggregate(slice({rings}, 2, size({rings})), CAST(0.0 AS DOUBLE), "
-             f"(pa_acc, pa_h) -> pa_acc + {ring_area_sql('pa_h')})")
-    return f"({ring_area_sql(f'element_at({rings}, 1)')} - {holes})"
 
+def partly_overlap(places_a: Column, places_b: Column) -> Column:
+    """Whether two polygons share area and each has area of its own, from the places of both boundaries.
 
-def overlap_area_sql(a: str, b: str) -> str:
-    """SQL: area of the intersection of two polygons with holes (inclusion-exclusion)."""
-    term = (f"CASE WHEN (oa_i = 1) = (ob_j = 1) THEN 1.0 ELSE -1.0 END * "
-            f"{ring_overlap_area_sql(f'element_at({a}, oa_i)', f'element_at({b}, ob_j)')}")
-    return (f"aggregate(sequence(1, size({a})), CAST(0.0 AS DOUBLE), (oa_acc, oa_i) -> oa_acc + "
-            f"aggregate(sequence(1, size({b})), CAST(0.0 AS DOUBLE), (ob_acc, ob_j) -> ob_acc + {term}))")
+    A boundary that runs inside the other polygon has shared area on one side
+    and area of the other polygon alone on its other side.
+    """
+    a_inside, b_inside = F.array_contains(places_a, INSIDE), F.array_contains(places_b, INSIDE)
+    apart = F.array_contains(places_a, OTHER_SIDE)
+    shared = a_inside | b_inside | F.array_contains(places_a, SAME_SIDE)
+    only_a = F.array_contains(places_a, OUTSIDE) | b_inside | apart
+    only_b = F.array_contains(places_b, OUTSIDE) | a_inside | apart
+    return shared & only_a & only_b

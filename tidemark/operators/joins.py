@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest side, in bytes of its rows as JSON, that is ever shipped whole to every executor.
+BROADCAST_BYTES = 128_000_000
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``side`` for broadcast only after counting it.
+def json_bytes(side: DataFrame) -> int:
+    """Size of all rows written as JSON, whatever they nest; an upper guide to their size in memory."""
+    # The constant stands for what each row costs besides its values.
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in side.columns]))) + 32
+    return side.agg(F.sum(size.cast("long"))).first()[0] or 0
 
-    Beyond ``max_rows`` the side is returned unmarked and Spark plans a
+
+def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``side`` for broadcast only after measuring it.
+
+    Beyond ``max_bytes`` the side is returned unmarked and Spark plans a
     shuffle join (or converts it adaptively when run-time sizes allow).
     """
     if side.isStreaming:
         return side
-    rows = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if rows <= max_rows else side
+    return F.broadcast(side) if json_bytes(side) <= max_bytes else side

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.scan import preceding_max
 
 RULE_KEY = ("isddl", "db_name", "table_name")
+# Most rule versions that each message is compared with one by one.
+COMPARED_VERSIONS = 200
 
 
 def rules_distinct(rules: DataFrame) -> DataFrame:
@@ -56,18 +58,18 @@ def route(envs: DataFrame, rules: DataFrame, arrival: str = "kafka_ts") -> DataF
 
 
 def with_snapshot(envs: DataFrame, rules: DataFrame, arrival: str = "kafka_ts",
-                  max_broadcast: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  max_compared: int = COMPARED_VERSIONS) -> DataFrame:
     """Add ``snapshot_at``: the rule version in effect at each message's arrival.
 
     With few versions the interval table is broadcast and the range
-    condition is checked locally on every task.  Beyond ``max_broadcast``
+    condition is checked locally on every task.  Beyond ``max_compared``
     versions this becomes an as-of join: versions and messages are put in
     one time order (a version before messages of the same instant) and each
     message takes the running maximum of version times before it, computed
     by a range-chunked scan.
     """
     starts = rules.select(F.col("snapshot_at").alias("valid_from")).distinct()
-    if starts.limit(max_broadcast + 1).count() <= max_broadcast:
+    if starts.limit(max_compared + 1).count() <= max_compared:
         # Few versions: order them on one task (a bounded table) and broadcast the intervals.
         small = F.broadcast(snapshot_intervals(rules))
         cond = _in_interval(envs[arrival], small["valid_from"], small["valid_to"])
@@ -82,13 +84,13 @@ def with_snapshot(envs: DataFrame, rules: DataFrame, arrival: str = "kafka_ts",
     return scanned.where(F.col("_kind") == 1).drop("_t", "_kind", "_version")
 
 
-def routing_stats(envs: DataFrame, rules: DataFrame, max_broadcast: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def routing_stats(envs: DataFrame, rules: DataFrame, max_compared: int = COMPARED_VERSIONS) -> DataFrame:
     """Records per snapshot and routing key, and whether that key was routed.
 
     Messages are counted per key first; only the small per-key result meets
     the rule keys.
     """
-    counted = (with_snapshot(envs, rules, max_broadcast=max_broadcast)
+    counted = (with_snapshot(envs, rules, max_compared=max_compared)
                .groupBy("snapshot_at", "is_ddl_text", "database", "table")
                .agg(F.count(F.lit(1)).alias("records")))
     keys = broadcast_if_small(

@@ -1,26 +1,29 @@
 """Spatial joins between map features and vehicle positions.
 
-Joins are grid joins: every bounding box is exploded into the fixed-size
-grid cells it touches and the two sides are equi-joined on the cell, so no
-pair of far-apart features is ever compared.  A pair of extended features
-meets in several cells; it is kept only in the cell holding the lower-left
-corner of the two boxes' intersection, which makes every pair appear once
-without a ``distinct``.  Exact predicates then run on the candidate pairs.
+Joins are grid joins: shapes are equi-joined on grid cells that their
+bounding boxes touch, so no pair of far-apart features is ever compared.
+Cells come in several sizes, each side four times the one below, and a shape
+belongs to the size that covers it with four cells at most.  Pairs meet at
+the size of the larger shape, in the cell holding the lower-left corner of
+the two boxes' intersection, which makes every pair appear once without a
+``distinct``.  Exact predicates then run on the candidate pairs, to which the
+shapes themselves are attached only then.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.geometry import (bounds, cell_of, grid_cells, line_meets_polygon_sql, overlap_area_sql,
-                                         parse_wkt, polygon_area_sql, polygon_interior_sql)
+from tidemark.functions.geometry import (boundary_places, bounds, grid_cells, line_meets_polygon_sql, parse_wkt,
+                                         partly_overlap, polygon_edges, polygon_interior_sql)
 from tidemark.operators import components
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.session import ensure_checkpoint_dir
 
-# Side of a grid cell in map units.
+# Side of the smallest grid cells in map units, and how much longer each next size is.
 DEFAULT_CELL = 500.0
+GROWTH = 4
 
 BOX = ("min_x", "min_y", "max_x", "max_y")
 
@@ -40,9 +43,28 @@ def routes(geoms: DataFrame) -> DataFrame:
     return geoms.where((F.col("layer") == "route") & (F.col("kind") == "linestring"))
 
 
-def _cells(df: DataFrame, cell: float, *keep: str) -> DataFrame:
-    exploded = df.select(*keep, *BOX, F.explode(grid_cells(*[F.col(c) for c in BOX], cell)).alias("_c"))
-    return exploded.select(*keep, *BOX, F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
+def _grid_level(cell: float) -> Column:
+    """The size of cell (0 is the smallest) whose side is no shorter than the bounding box."""
+    side = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
+    return F.greatest(F.lit(0), F.ceil(F.log(side / cell) / F.log(F.lit(float(GROWTH)))).cast("int"))
+
+
+def _levels_in_use(shapes: DataFrame) -> list[int]:
+    """The cell sizes that shapes belong to: a handful, since each is four times the one below."""
+    return sorted(row["level"] for row in shapes.select("level").distinct().collect())
+
+
+def _side(level: Column, cell: float) -> Column:
+    return F.pow(F.lit(float(GROWTH)), level) * cell
+
+
+def _cells(shapes: DataFrame, cell: float, levels: list[int]) -> DataFrame:
+    """One row per cell that a shape touches, at its own size (``own``) and all larger ones in use."""
+    sizes = F.filter(F.array(*[F.lit(n) for n in levels]), lambda n: n >= F.col("level"))
+    spread = shapes.withColumn("at_level", F.explode(sizes))
+    touched = grid_cells(*[F.col(c) for c in BOX], _side(F.col("at_level"), cell))
+    return (spread.withColumn("own", F.col("at_level") == F.col("level")).withColumn("_c", F.explode(touched))
+            .select("*", "_c.cx", "_c.cy").drop("_c", "level"))
 
 
 def in_box(positions: DataFrame, min_x: float, min_y: float, max_x: float, max_y: float) -> DataFrame:
@@ -55,69 +77,75 @@ def contains_pairs(zone_geoms: DataFrame, positions: DataFrame, cell: float = DE
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """``(feature_id, pos_id, *keep)`` for every position strictly inside a zone.
 
-    Zone cells are broadcast when their count allows; positions then never
-    shuffle.  A point lies in exactly one cell, so each pair appears once.
-    ``keep`` carries position columns along, so callers need no second join.
+    Zone cells are broadcast when their size allows; positions then never
+    shuffle.  A point lies in one cell of each size and a zone belongs to one
+    size, so each pair appears once.  ``keep`` carries position columns
+    along, so callers need no second join.
     """
     ensure_checkpoint_dir(zone_geoms.sparkSession)
     # The zone side is stored once, so its size check and the join share one parse.
-    zc = broadcast_if_small(_cells(zone_geoms, cell, "feature_id", "rings").checkpoint(eager=True))
+    zones_once = zone_geoms.select("feature_id", "rings", *BOX, _grid_level(cell).alias("level")).checkpoint(eager=True)
+    levels = _levels_in_use(zones_once)
+    zc = broadcast_if_small(_cells(zones_once, cell, levels).where("own").drop("own"))
     pts = (positions.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-           .select("pos_id", *keep, F.struct("x", "y").alias("pt"), *cell_of(F.col("x"), F.col("y"), cell)))
-    cand = pts.join(zc, ["cx", "cy"]).where(
+           .select("pos_id", *keep, F.struct("x", "y").alias("pt"),
+                   F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")).alias("at_level"))
+           .withColumn("cx", F.floor(F.col("pt.x") / _side(F.col("at_level"), cell)))
+           .withColumn("cy", F.floor(F.col("pt.y") / _side(F.col("at_level"), cell))))
+    cand = pts.join(zc, ["at_level", "cx", "cy"]).where(
         (F.col("pt.x") > F.col("min_x")) & (F.col("pt.x") < F.col("max_x"))
         & (F.col("pt.y") > F.col("min_y")) & (F.col("pt.y") < F.col("max_y")))
     return cand.where(F.expr(polygon_interior_sql("rings", "pt"))).select("feature_id", "pos_id", *keep)
 
 
-def _box_pairs(left: DataFrame, right: DataFrame, cell: float, left_id: str, right_id: str,
-               left_cols: tuple[str, ...], right_cols: tuple[str, ...]) -> DataFrame:
-    """Pairs whose closed boxes intersect, each reported from one grid cell only."""
-    lc = _cells(left.withColumnRenamed("feature_id", left_id), cell, left_id, *left_cols)
-    rc = _cells(right.withColumnRenamed("feature_id", right_id), cell, right_id, *right_cols)
-    lc = lc.select(left_id, *left_cols, "cx", "cy", *[F.col(c).alias(f"l_{c}") for c in BOX])
-    rc = rc.select(right_id, *right_cols, "cx", "cy", *[F.col(c).alias(f"r_{c}") for c in BOX])
-    ensure_checkpoint_dir(right.sparkSession)
-    # The right side is stored once, so its size check and the join share one parse.
-    joined = lc.join(broadcast_if_small(rc.checkpoint(eager=True)), ["cx", "cy"])
+def _box_pairs(left: DataFrame, right: DataFrame, cell: float) -> DataFrame:
+    """``(left_id, right_id)`` of shapes whose closed boxes intersect, each pair once."""
+    ensure_checkpoint_dir(left.sparkSession)
+    sides = [shapes.select(F.col("feature_id").alias(f"{name}_id"), *BOX, _grid_level(cell).alias("level"))
+             for name, shapes in (("left", left), ("right", right))]
+    levels = _levels_in_use(sides[0].select("level").unionByName(sides[1].select("level")))
+    lc, rc = [_cells(side, cell, levels) for side in sides]
+    for c in BOX:
+        lc, rc = lc.withColumnRenamed(c, f"l_{c}"), rc.withColumnRenamed(c, f"r_{c}")
+    keys = ["at_level", "cx", "cy"]
+    # One of a pair is at its own cell size: two small shapes never meet in a large cell.
+    met = (lc.where("own").drop("own").join(rc.drop("own"), keys)
+           .unionByName(lc.where("not own").drop("own").join(rc.where("own").drop("own"), keys)))
     overlap = ((F.col("l_min_x") <= F.col("r_max_x")) & (F.col("r_min_x") <= F.col("l_max_x"))
                & (F.col("l_min_y") <= F.col("r_max_y")) & (F.col("r_min_y") <= F.col("l_max_y")))
-    ref_x = F.floor(F.greatest("l_min_x", "r_min_x") / cell)
-    ref_y = F.floor(F.greatest("l_min_y", "r_min_y") / cell)
-    return joined.where(overlap & (F.col("cx") == ref_x) & (F.col("cy") == ref_y))
+    side = _side(F.col("at_level"), cell)
+    ref_x = F.floor(F.greatest("l_min_x", "r_min_x") / side)
+    ref_y = F.floor(F.greatest("l_min_y", "r_min_y") / side)
+    return met.where(overlap & (F.col("cx") == ref_x) & (F.col("cy") == ref_y)).select("left_id", "right_id")
 
 
 def intersects_pairs(zone_geoms: DataFrame, route_geoms: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     """``(zone_id, route_id)`` when the line and the closed polygon share a point."""
-    cand = _box_pairs(zone_geoms, route_geoms.withColumn("line", F.element_at("rings", 1)), cell,
-                      "zone_id", "route_id", ("rings",), ("line",))
-    return cand.where(F.expr(line_meets_polygon_sql("line", "rings"))).select("zone_id", "route_id")
-
-
-# Relative area below which an intersection counts as empty.
-AREA_TOLERANCE = 1e-9
+    ensure_checkpoint_dir(zone_geoms.sparkSession)
+    # Both sides are stored once: they are read for their boxes and again for their shapes.
+    areas = zone_geoms.select("feature_id", "rings", *BOX).checkpoint(eager=True)
+    lines = route_geoms.select("feature_id", F.element_at("rings", 1).alias("line"), *BOX).checkpoint(eager=True)
+    pairs = _box_pairs(areas, lines, cell).toDF("zone_id", "route_id")
+    shapes = (pairs.join(areas.select(F.col("feature_id").alias("zone_id"), "rings"), "zone_id")
+              .join(lines.select(F.col("feature_id").alias("route_id"), "line"), "route_id"))
+    return shapes.where(F.expr(line_meets_polygon_sql("line", "rings"))).select("zone_id", "route_id")
 
 
 def overlaps_pairs(zone_geoms: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     """``(zone_a, zone_b)``, ``zone_a < zone_b``, whose interiors meet while neither covers the other.
 
-    Candidate pairs come from the grid join.  The shared area is computed by
-    clipping ring against ring (the clipping ring must be convex; a pair
-    where neither is convex gets no decision) with holes handled by
-    inclusion-exclusion; the pair overlaps when the shared area is positive
-    and smaller than each polygon's own area.
+    Polygons may have any shape, concave or with holes, and the shared area
+    may be of any size: the decision follows from where each boundary runs,
+    inside the other polygon, outside of it or along its boundary.
     """
-    geoms = zone_geoms.select("feature_id", "rings", *BOX)
-    right = geoms.withColumnRenamed("rings", "rings_b")
-    cand = _box_pairs(geoms, right, cell, "zone_a", "zone_b", ("rings",), ("rings_b",))
-    cand = cand.where(F.col("zone_a") < F.col("zone_b"))
-    measured = cand.select("zone_a", "zone_b",
-                           F.expr(overlap_area_sql("rings", "rings_b")).alias("shared"),
-                           F.expr(polygon_area_sql("rings")).alias("area_a"),
-                           F.expr(polygon_area_sql("rings_b")).alias("area_b"))
-    eps = F.lit(AREA_TOLERANCE) * F.greatest("area_a", "area_b", F.lit(1.0))
-    return measured.where((F.col("shared") > eps) & (F.col("shared") < F.col("area_a") - eps)
-                          & (F.col("shared") < F.col("area_b") - eps)).select("zone_a", "zone_b")
+    ensure_checkpoint_dir(zone_geoms.sparkSession)
+    areas = zone_geoms.select("feature_id", polygon_edges(F.col("rings")).alias("edges"), *BOX).checkpoint(eager=True)
+    pairs = _box_pairs(areas, areas, cell).toDF("zone_a", "zone_b").where(F.col("zone_a") < F.col("zone_b"))
+    shapes = (pairs.join(areas.select(F.col("feature_id").alias("zone_a"), F.col("edges").alias("edges_a")), "zone_a")
+              .join(areas.select(F.col("feature_id").alias("zone_b"), F.col("edges").alias("edges_b")), "zone_b"))
+    placed = shapes.select("zone_a", "zone_b", boundary_places(F.col("edges_a"), F.col("edges_b")).alias("places_a"),
+                           boundary_places(F.col("edges_b"), F.col("edges_a")).alias("places_b"))
+    return placed.where(partly_overlap(F.col("places_a"), F.col("places_b"))).select("zone_a", "zone_b")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
