@@ -47,6 +47,40 @@ def test_article_in_a_wrapper_named_after_other_parts(wrapped):
     assert "Great" not in text and "cookies" not in text
 
 
+STORY = "<h1>A bridge reopens</h1>" + "<p>The old bridge was closed for repairs last spring, and traffic went round.</p>" * 4
+STORY_TEXT = "A bridge reopens" + " The old bridge was closed for repairs last spring, and traffic went round." * 4
+
+
+@pytest.mark.parametrize("page, text", [
+    (f'<svg class="icon" /><article>{STORY}</article>', STORY_TEXT),
+    (f'<form action="/"><nav>Menu</nav><article>{STORY}</article></form>', STORY_TEXT),
+    (f'<form><div>{STORY}</div></form>', STORY_TEXT),
+    ("<header><h1>The Daily</h1></header><article><header>" + STORY.replace("</h1>", "</h1></header>") + "</article>",
+     STORY_TEXT),
+    (f'<article>{STORY}<p><a title="x <b>bold</b> y" href="#">More</a> was said, and done, by all.</p></article>',
+     STORY_TEXT + " More was said, and done, by all."),
+    (f"<article data-note='a > b' class=wide>{STORY}</article>", STORY_TEXT)])
+def test_markup_that_hides_or_wraps_an_article(page, text):
+    assert main_text.main_text(page) == text
+
+
+def test_article_without_telling_names():
+    page = ("<div><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></div>"
+            "<div>Buy two tyres and get a third one free.</div>"
+            f"<div>{STORY}<p>Nobody minded.</p></div><div>&copy; The Daily. Printed on paper since the beginning.</div>")
+    assert main_text.main_text(page) == STORY_TEXT + " Nobody minded."
+
+
+def test_neighbours_decide_where_a_block_alone_would_be_labelled_wrongly():
+    credit = "<p>&copy; Ann Lee</p>"
+    page = f"<div>{STORY}{credit}<p>It opened again on a Sunday, to the sound of a brass band.</p></div><div>{credit}</div>"
+    blocks = main_text.blocks_of(page)
+    odds = [main_text.content_cost(b) for b in blocks]
+    labels = main_text.minimum_cut(odds, main_text.neighbour_edges(blocks))
+    credits = [i for i, b in enumerate(blocks) if b.text == "© Ann Lee"]
+    assert [odds[i] < 0 for i in credits] == [True, True] and [labels[i] for i in credits] == [True, False]
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("plain words", "plain words"), ("a < b", "a < b"), ("<p>Open <i>tags", "Open tags"),
     ("<p>x &lt;b&gt;&nbsp; y</p>", "x <b> y"), ("<script>never closed <p>text</p>", ""), ("<!-- <p>gone</p>", "")])

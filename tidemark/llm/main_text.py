@@ -1,8 +1,9 @@
 """Main text of web pages by minimum-cut labelling of their blocks.
 
 A page is cut into blocks of text at its block-level elements.  A small
-classifier turns what is known of each block (elements around it, their
-class names, share of links, length, punctuation) into two costs: labelling
+classifier turns what is known of each block (length, punctuation, share of
+links, how much text lies beside it under the same element, and the names
+of the elements around it, if they say anything) into two costs: labelling
 it content, or boilerplate.  Costs become capacities to the terminals of a
 flow network; blocks that follow each other, and neighbours under the same
 parent, are joined by edges that make different labels costly.  The minimum
@@ -20,10 +21,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Attributes up to the end of a tag; a quoted value may hold any markup.
+_ATTRS = r"(?:[^>=]|=\s*+\"[^\"]*\"|=\s*+'[^']*'|=)*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|object|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+)>"
+    rf"|<svg\b{_ATTRS}(?<=/)>"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|object|title)\b{_ATTRS}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>{_ATTRS})>"
     r"|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/>]*)(?P<attrs2>[^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)|(?P<text>[^<]+|<)", re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))",
@@ -35,7 +39,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
                     "samp small span strike strong sub sup time tt u var wbr img".split())
 # Elements that never hold the article's own text.
-_ASIDE = frozenset("nav footer header aside form head button select option dialog menu fieldset".split())
+_ASIDE = frozenset("nav footer header aside head button select option dialog menu fieldset".split())
 _ARTICLE = frozenset("article main".split())
 # An opening tag ends an open element of these kinds (not across a list or table).
 _CLOSES = {"li": {"li", "p"}, "p": {"p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
@@ -53,6 +57,7 @@ _ASIDE_NAMES = frozenset(
 # Class names that say what an element has beside or below it, not what it is: has-sidebar, no-comments.
 _STATE = re.compile(r"(?<!\S)(?:has|with|without|no)(?=[-_A-Z])\S+")
 _ARTICLE_NAMES = frozenset("article story post entry content body main text".split())
+_RIGHTS = re.compile(r"^\W*(?:©|\(c\)|copyright\b)|\ball rights reserved\b", re.IGNORECASE)
 _SENTENCE = re.compile(r"[.!?;:。！？](?:[\"'»”)]*)(?:\s|$)")
 
 
@@ -70,13 +75,19 @@ class Block:
     named: tuple[int, ...] = ()
     # Number of the article within the innermost of those: a main or article element, or negative if only named so.
     holder: int = 0
+    # Number of the outermost form around it.
+    form: int = 0
+    # Text under the same parent, as a share of the most that any parent has.
+    company: float = 1.0
+    # Whether it comes before the page's main heading, under another element.
+    early: bool = False
 
 
 def blocks_of(page: str) -> list[Block]:
     """The blocks of text of a page in order; markup, scripts, styles and comments are gone."""
     out: list[Block] = []
-    # Open elements: (tag, number, aside, article, link, named, holder)
-    stack: list[tuple[str, int, bool, bool, bool, tuple[int, ...], int]] = [("", 0, False, False, False, (), 0)]
+    # Open elements: (tag, number, aside, article, link, named, holder, form)
+    stack: list[tuple[str, int, bool, bool, bool, tuple[int, ...], int, int]] = [("", 0, False, False, False, (), 0, 0)]
     text: list[str] = []
     linked = number = 0
 
@@ -100,8 +111,6 @@ def blocks_of(page: str) -> list[Block]:
             continue
         tag = (token["tag"] or token["tag2"] or "").lower()
         if not tag:
-            if token["raw"] and token["raw"].lower() != "title":
-                continue
             continue
         if tag == "br" or tag == "hr":
             text.append(" ")
@@ -136,18 +145,32 @@ def blocks_of(page: str) -> list[Block]:
         number += 1
         article = above[3] or tag in _ARTICLE or bool(names & _ARTICLE_NAMES) and tag not in _INLINE
         beside = bool(names & _ASIDE_NAMES)
-        named, holder = above[5:]
+        named, holder, form = above[5:]
         if beside and tag not in ("body", "html", "article", "main"):
             named, holder = (*named, number), 0
         elif (tag == "main" or tag == "article" and not beside) and holder <= 0:
             holder = number
         elif names & _ARTICLE_NAMES and not beside and tag not in _INLINE and not holder:
             holder = -number
-        stack.append((tag, number, above[2] or tag in _ASIDE or hidden, article, above[4] or tag == "a", named, holder))
+        # An article's own header holds its headline.
+        aside = above[2] or hidden or tag in _ASIDE and not (tag == "header" and holder)
+        stack.append((tag, number, aside, article, above[4] or tag == "a", named, holder,
+                      form or (number if tag == "form" else 0)))
     flush()
+    # A form with an article or a main heading in it is wrapped around the page, as some site builders do.
+    page_forms = {block.form for block in out if block.holder > 0 or block.tag == "h1"}
+    for block in out:
+        block.aside = block.aside or bool(block.form) and block.form not in page_forms
     wrappers = article_wrappers(out)
+    sizes: dict[int, int] = {}
     for block in out:
         block.aside = block.aside or not wrappers.issuperset(block.named)
+        sizes[block.parent] = sizes.get(block.parent, 0) + (0 if block.aside else len(block.text) - block.linked)
+    most = max(sizes.values(), default=0)
+    headline = next((i for i, block in enumerate(out) if block.tag == "h1" and not block.aside), 0)
+    for i, block in enumerate(out):
+        block.company = max(0.0, sizes[block.parent] / most) if most > 0 else 1.0
+        block.early = i < headline and block.parent != out[headline].parent
     return out
 
 
@@ -170,14 +193,17 @@ def article_wrappers(blocks: list[Block]) -> frozenset[int]:
 
 def content_cost(block: Block) -> float:
     """Cost of calling a block boilerplate minus that of calling it content (log odds of content)."""
-    if block.aside:
-        return -12.0
     words = block.text.count(" ") + 1
-    odds = 0.2 + min(words, 40) / 10 - 5.0 * min(1.0, block.linked / max(len(block.text), 1))
-    odds += 4.0 if block.article else 0.0
+    odds = min(words, 40) / 10 - 5.0 * min(1.0, block.linked / max(len(block.text), 1))
     odds += 0.8 if _SENTENCE.search(block.text) else 0.0
-    odds += {"p": 0.7, "h1": 1.5, "h2": 1.0, "h3": 1.0, "blockquote": 0.7, "pre": 0.7}.get(block.tag, 0.0)
-    return odds
+    odds += {"p": 0.7, "h1": 1.5, "h2": 1.0, "h3": 1.0, "blockquote": 0.7, "pre": 0.7, "div": -1.0}.get(block.tag, 0.0)
+    # Paragraphs of an article stand together; notices and adverts stand alone.
+    odds += 4.0 * block.company ** 0.5 - 3.0
+    odds -= 2.5 if block.early else 0.0
+    odds -= 4.0 if _RIGHTS.search(block.text) else 0.0
+    if block.aside:
+        return odds - 8.0
+    return odds + (4.0 if block.article else 0.0)
 
 
 def neighbour_edges(blocks: list[Block]) -> list[tuple[int, int, float]]:
@@ -185,7 +211,7 @@ def neighbour_edges(blocks: list[Block]) -> list[tuple[int, int, float]]:
     edges, last = [], {}
     for i, block in enumerate(blocks):
         if i:
-            edges.append((i - 1, i, 1.0 if blocks[i - 1].parent == block.parent else 0.3))
+            edges.append((i - 1, i, 2.0 if blocks[i - 1].parent == block.parent else 0.3))
             if last.get(block.parent, i - 1) != i - 1:
                 edges.append((last[block.parent], i, 0.5))
         last[block.parent] = i
