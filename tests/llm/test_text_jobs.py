@@ -99,6 +99,14 @@ def test_document_delivered_twice_matches_others(spark):
         [(1, docs[0][1])] * 2 + [(2, "end")] + [(3, "new")] * 2 + [(None, "one line")] * 2, key=str)
 
 
+def test_columns_named_like_those_of_the_operator_stay(spark):
+    line = " ".join(invented_words(7, 60))
+    docs = table(spark, [(1, line), (2, f"new\n{line}")]).selectExpr(
+        "doc_id", "text", "'a' as id", "'b' as copy", "'c' as _dedup_id", "'d' as lines", "'e' as removed_lines")
+    got = {r["doc_id"]: tuple(r)[1:] for r in line_dedup.without_repeated_lines(docs).select(docs.columns).collect()}
+    assert got == {1: (line, "a", "b", "c", "d", []), 2: ("new", "a", "b", "c", "d", [1])}
+
+
 @pytest.mark.parametrize("block", [512, 7])
 def test_groups_equal_comparison_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)

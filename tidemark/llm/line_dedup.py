@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
+from tidemark.operators.joins import broadcast_if_small
 
 MIN_WORDS = 50
 
@@ -88,8 +89,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     matched = windows.join(prints, "print", "left_semi")
     firsts = stored(_repeated(matched, "content", F.struct("id", "copy", "line")), "line-firsts")
     later = matched.join(firsts, "content").where(F.struct("id", "copy", "line") != F.col("first"))
-    runs = F.transform(F.collect_list(F.struct("line", "last")), lambda r: F.sequence(r["line"], r["last"]))
-    return later.groupBy("id", "copy").agg(F.array_distinct(F.flatten(runs)).alias("removed"))
+    runs = later.groupBy("id", "copy").agg(F.array_sort(F.collect_list(F.struct("line", "last"))).alias("runs"))
+
+    # A window that starts later never ends earlier, so each adds the lines after the end of the one before.
+    def added(run: Column, i: Column) -> Column:
+        start = F.greatest(run["line"], F.get("runs", i - 1)["last"] + 1)
+        return F.when(start <= run["last"], F.sequence(start, run["last"])).otherwise(F.array().cast("array<int>"))
+
+    return runs.select("id", "copy", F.flatten(F.transform("runs", added)).alias("removed"))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
@@ -101,16 +108,18 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col:
     delivered twice and get the same result.  A null text stays null.  Within
     a line repeated over and over, the first run stays.
     """
-    removed = repeated_lines(docs, min_words, id_col, text_col).select(
-        F.col("id").alias("_dedup_id"), F.col("copy").alias("_dedup_copy"), F.col("removed").alias("_dedup_lines"))
+    # Names longer than any column's can't clash with one.
+    own_id, own_copy, own_lines = [name + "_" * max(map(len, docs.columns)) for name in ("id", "copy", "lines")]
+    # Stored first, so that texts are only shuffled if what is to be removed from them is too large to send around.
+    removed = broadcast_if_small(stored(repeated_lines(docs, min_words, id_col, text_col), "removed-lines")).toDF(
+        own_id, own_copy, own_lines)
     text = F.col(text_col).cast("string")
     lines = F.split(text, "\n")
     kept = F.transform(F.array(lines), lambda all_lines: F.array_join(
-        F.transform(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_dedup_lines")),
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col(own_lines)),
                     lambda i: F.get(all_lines, i)), "\n"))[0]
-    joined = (docs.drop("removed_lines")
-              .join(removed, F.col(id_col).eqNullSafe(F.col("_dedup_id")) & (F.xxhash64(text) == F.col("_dedup_copy")), "left"))
-    return joined.withColumns({
-        text_col: F.when(F.col("_dedup_lines").isNull(), text).otherwise(kept),
-        "removed_lines": F.coalesce(F.array_sort("_dedup_lines"), F.array().cast("array<int>")),
-    }).drop("_dedup_id", "_dedup_copy", "_dedup_lines")
+    same = F.col(id_col).eqNullSafe(F.col(own_id)) & (F.xxhash64(text) == F.col(own_copy))
+    return docs.drop("removed_lines").join(removed, same, "left").withColumns({
+        text_col: F.when(F.col(own_lines).isNull(), text).otherwise(kept),
+        "removed_lines": F.coalesce(F.array_sort(own_lines), F.array().cast("array<int>")),
+    }).drop(own_id, own_copy, own_lines)
