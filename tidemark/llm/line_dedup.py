@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import small_side, stored
 from tidemark.operators.joins import broadcast_if_small
 
 MIN_WORDS = 50
@@ -86,7 +86,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     # The tables of repeated keys are stored so that both sides of each join are
     # shuffled on their own and a very common key can be split at run time.
     prints = stored(_repeated(windows, "print", F.struct("id", "copy", "print_line")).select("print"), "line-prints")
-    matched = windows.join(prints, "print", "left_semi")
+    # Stored as well: it is read twice, and far smaller than the windows that the join may have to shuffle.
+    matched = stored(windows.join(small_side(prints, 16), "print", "left_semi").drop("print", "print_line"), "matched-windows")
     firsts = stored(_repeated(matched, "content", F.struct("id", "copy", "line")), "line-firsts")
     later = matched.join(firsts, "content").where(F.struct("id", "copy", "line") != F.col("first"))
     runs = later.groupBy("id", "copy").agg(F.array_sort(F.collect_list(F.struct("line", "last"))).alias("runs"))
