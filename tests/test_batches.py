@@ -6,9 +6,11 @@ import json
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from tidemark.sinks.upsert import upsert, upsert_statement
 from tidemark.sources.lookup import rows_by_key
-from tidemark.streaming.batches import StateLog, as_first_read, unseen_records
+from tidemark.streaming.batches import StateLog, adaptive, as_first_read, unseen_records
 
 
 def test_copies_are_dropped_however_late(spark, workdir):
@@ -24,6 +26,27 @@ def test_copies_are_dropped_however_late(spark, workdir):
         seen |= set(rows)
 
 
+def test_small_batches_persist_few_partitions(spark, workdir):
+    spark.range(100).write.parquet(workdir + "/in")
+    found = []
+
+    @adaptive
+    def count_parts(batch, batch_id):
+        grouped = batch.repartition("id").persist()
+        grouped.count()
+        found.append(grouped.select(F.spark_partition_id()).rdd.getNumPartitions())
+        grouped.unpersist()
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        (spark.readStream.schema("id long").parquet(workdir + "/in").writeStream.foreachBatch(count_parts)
+         .option("checkpointLocation", workdir + "/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(found) == 1 and found[0] < 40
+
+
 def test_state_keeps_the_newest_row_of_every_key(spark, workdir):
     log = StateLog(os.path.join(workdir, "log"), "name string, n long", ["name"], full_every=2)
     state = {}
