@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.planar_reference import polygons_overlap
 from tidemark.operators import spatial
@@ -60,10 +61,15 @@ def test_contains_matches_brute_force_with_edges_and_holes(spark):
     pts += [(3000, 10.0, 15.0), (3001, 15.0, 15.0), (3002, 40.0, 20.0), (3003, 70.0, 0.0), (3004, 15.0, 50.0)]
     positions = spark.createDataFrame(pts, "pos_id bigint, x double, y double")
     got = {(r.feature_id, r.pos_id) for r in spatial.contains_pairs(geoms, positions, cell=16.0).collect()}
+    divided = [spatial.contains_pairs(geoms, positions, cell=16.0, pairs_per_task=100, max_broadcast=size)
+               for size in (0, 1_000_000)]
     want = set()
     for g in geoms.collect():
         rings = [[(p.x, p.y) for p in ring] for ring in g.rings]
         want |= {(g.feature_id, i) for i, x, y in pts if _contains(rings, x, y)}
+    for pairs in divided:
+        assert sorted(map(tuple, pairs.collect())) == sorted(want)
+        assert pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
     assert got == want and (1, 3001) not in got and (1, 3000) not in got
 
 

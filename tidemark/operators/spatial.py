@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.geometry import (boundary_places, bounds, grid_cells, line_meets_polygon_sql, parse_wkt,
                                          partly_overlap, polygon_edges, polygon_interior_sql)
 from tidemark.operators import components
-from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.joins import BROADCAST_BYTES, json_bytes
 from tidemark.session import ensure_checkpoint_dir
 
 # Side of the smallest grid cells in map units, and how much longer each next size is.
 DEFAULT_CELL = 500.0
 GROWTH = 4
+# Pairs of a position and a zone in the same cell that one task tests.
+PAIRS_PER_TASK = 5_000_000
 
 BOX = ("min_x", "min_y", "max_x", "max_y")
 
@@ -74,27 +76,47 @@ def in_box(positions: DataFrame, min_x: float, min_y: float, max_x: float, max_y
 
 
 def contains_pairs(zone_geoms: DataFrame, positions: DataFrame, cell: float = DEFAULT_CELL,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
+                   keep: tuple[str, ...] = (), max_broadcast: int = BROADCAST_BYTES,
+                   pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """``(feature_id, pos_id, *keep)`` for every position strictly inside a zone.
 
-    Zone cells are broadcast when their size allows; positions then never
-    shuffle.  A point lies in one cell of each size and a zone belongs to one
-    size, so each pair appears once.  ``keep`` carries position columns
-    along, so callers need no second join.
+    A point lies in one cell of each size and a zone belongs to one size, so
+    each pair appears once.  Where zones and positions are dense, few bytes of
+    input make many pairs, so the work is divided by the number of pairs to
+    test: positions are dealt to more tasks while zone cells fit a broadcast
+    of ``max_broadcast`` bytes, and crowded cells are split otherwise.
+    ``keep`` carries position columns along, so callers need no second join.
     """
     ensure_checkpoint_dir(zone_geoms.sparkSession)
     # The zone side is stored once, so its size check and the join share one parse.
     zones_once = zone_geoms.select("feature_id", "rings", *BOX, _grid_level(cell).alias("level")).checkpoint(eager=True)
     levels = _levels_in_use(zones_once)
-    zc = broadcast_if_small(_cells(zones_once, cell, levels).where("own").drop("own"))
-    pts = (positions.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-           .select("pos_id", *keep, F.struct("x", "y").alias("pt"),
-                   F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")).alias("at_level"))
-           .withColumn("cx", F.floor(F.col("pt.x") / _side(F.col("at_level"), cell)))
-           .withColumn("cy", F.floor(F.col("pt.y") / _side(F.col("at_level"), cell))))
-    cand = pts.join(zc, ["at_level", "cx", "cy"]).where(
-        (F.col("pt.x") > F.col("min_x")) & (F.col("pt.x") < F.col("max_x"))
-        & (F.col("pt.y") > F.col("min_y")) & (F.col("pt.y") < F.col("max_y")))
+    zone_cells = _cells(zones_once, cell, levels).where("own").drop("own")
+    place = ["at_level", "cx", "cy"]
+
+    def placed(points: DataFrame) -> DataFrame:
+        return (points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+                .select("pos_id", *keep, F.struct("x", "y").alias("pt"),
+                        F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")).alias("at_level"))
+                .withColumn("cx", F.floor(F.col("pt.x") / _side(F.col("at_level"), cell)))
+                .withColumn("cy", F.floor(F.col("pt.y") / _side(F.col("at_level"), cell))))
+
+    parts = (placed(positions).groupBy(*place).agg(F.count(F.lit(1)).alias("points"))
+             .join(zone_cells.groupBy(*place).agg(F.count(F.lit(1)).alias("zones")), place)
+             .select(*place, F.ceil(F.col("points") * F.col("zones") / pairs_per_task).cast("int").alias("parts"),
+                     (F.col("points") * F.col("zones")).alias("pairs")).checkpoint(eager=True))
+    tasks = -(-(parts.agg(F.sum("pairs")).first()[0] or 0) // pairs_per_task)
+    if json_bytes(zone_cells) <= max_broadcast:
+        wide = positions.repartition(tasks) if tasks > positions.rdd.getNumPartitions() else positions
+        cand = placed(wide).join(F.broadcast(zone_cells), place)
+    else:
+        parts, count = parts.drop("pairs"), max(tasks, int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        points = placed(positions).join(parts, place).withColumn("part", F.pmod(F.xxhash64("pos_id"), "parts").cast("int"))
+        areas = zone_cells.join(parts, place).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        by_part = [*place, "part"]
+        cand = points.drop("parts").repartition(count, *by_part).join(areas.drop("parts").repartition(count, *by_part), by_part)
+    cand = cand.where((F.col("pt.x") > F.col("min_x")) & (F.col("pt.x") < F.col("max_x"))
+                      & (F.col("pt.y") > F.col("min_y")) & (F.col("pt.y") < F.col("max_y")))
     return cand.where(F.expr(polygon_interior_sql("rings", "pt"))).select("feature_id", "pos_id", *keep)
 
 
