@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from tests.conftest import physical_plan
 from tests.llm import plain
 from tidemark.llm import set_join
 
@@ -60,3 +61,18 @@ def test_components_equal_comparison_of_all_pairs(spark, monkeypatch, block):
 
 def test_no_rows(spark):
     assert set_join.linked_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_signatures_are_shuffled_once_and_never_broadcast(spark, monkeypatch):
+    signed = spark.createDataFrame([(7, 9, [1, 2]), (7, 9, [1, 2]), (8, 9, [2, 3]), (9, 9, [4]), (9, 9, [4])],
+                                   "set long, n_shingles long, signatures array<long>")
+    plans = []
+    monkeypatch.setattr(set_join, "stored", lambda df, name: plans.append(physical_plan(df)) or df)
+    lists = set_join._lists(signed)
+    assert sorted(map(tuple, lists.collect())) == [(2, 7, 9, 2), (2, 8, 9, 1)]
+    assert "".join(plans).count("Exchange") == 1
+
+
+def test_few_signatures_for_a_set():
+    shingles = np.unique(np.random.default_rng(5).integers(0, 2**64, 490, np.uint64))
+    assert len(set_join.signatures(shingles, 85)) < 200

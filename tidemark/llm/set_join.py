@@ -1,14 +1,12 @@
 """Jaccard similarity join of documents as sets of word shingles, by PartEnum signatures.
 
-1. Every document becomes its set of word shingles.  Sets that may be similar
-   enough have sizes in the same band or in neighbouring ones, and within a
-   band they differ in at most ``k`` shingles.
-2. For each band the space of all shingles is cut into ``k // 2 + 2`` parts of
-   three pieces.  Sets that differ in ``k`` shingles differ in one at most in
-   two of the parts, so two of the three pieces of such a part are equal.  A
-   set has one signature for every choice of two pieces of a part: similar sets
-   share a signature, whatever their contents.  One part is to spare, so a part
-   with empty pieces needs no signature unless a set has several of them.
+1. Every document becomes its set of word shingles.  The sizes of two similar
+   sets tell in how many shingles they differ at most.
+2. The space of all shingles is cut into more pieces than that, so two similar
+   sets are equal in some piece, whatever their contents.  A set has one
+   signature for each of its pieces.  Few numbers of pieces are in use, so most
+   sets need only one or two of them for partners of all sizes.  Some pieces
+   are to spare, so empty ones need no signature unless a set has many.
 3. Sets with a common signature form a list.  All are compared with one set of
    the list first; the links found connect most groups of copies.
 4. Of lists that still hold sets not connected with each other, those sets
@@ -22,19 +20,19 @@ Every link is confirmed on full sets; none is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.set_groups import in_blocks, runs, shared_counts, sides, spanning_links, together
+from tidemark.llm.set_groups import comparable, in_blocks, runs, shared_counts, sides, spanning_links, together
 from tidemark.llm.shingles import shingle_set
 from tidemark.llm.storage import small_side, stored
 from tidemark.operators.components import connected_components
 
-PIECES = 3
 # Sets and shingles of a block that is compared in one task.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 2_000_000
 _SEED = np.uint64(0xD6E8FEB86659FD93)
@@ -47,37 +45,40 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
-    """``(band, largest size)`` of each band in which a set of ``size`` may have the larger partner, or be it.
+def _pieces(differing: int) -> int:
+    """Into how many pieces shingles are cut for sets that differ in up to so many; each number is a third above the last."""
+    pieces = 4
+    while pieces < differing + differing // 10 + 3:
+        pieces = pieces * 4 // 3 + 1
+    return pieces
 
-    A band ends where a set no longer reaches ``percent`` of the sizes in it.
+
+@lru_cache(100_000)
+def layouts(size: int, percent: int) -> tuple[tuple[int, int], ...]:
+    """``(pieces, differing)`` for every number of pieces that a set of ``size`` needs.
+
+    ``differing`` is the most shingles in which it differs from a similar set
+    that it meets there.  Both sets of a pair find the same number of pieces,
+    as it follows from the sum of their sizes.
     """
-    bands, band, high = [], 0, 0
-    while high < size * 100 // percent:
-        band, high = band + 1, max(high + 1, (high + 1) * 100 // percent)
-        if high >= size:
-            bands.append((band, high))
-    return bands
+    sums = size - (-size * percent // 100), size + size * 100 // percent
+    least, most = (total * (100 - percent) // (100 + percent) for total in sums)
+    # Sets that differ in nothing are equal and need no signature.
+    return tuple({_pieces(differing): differing for differing in range(max(least, 1), most + 1)}.items())
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted set of 64-bit hashes, as signed numbers."""
     total = np.append(np.uint64(0), np.cumsum(_mixed(shingles ^ _SEED)))
     found = []
-    for band, largest in size_bands(len(shingles), percent):
-        differing = 2 * largest * (100 - percent) // (100 + percent)
-        if not differing:
-            continue  # only equal sets are similar enough
-        parts = differing // 2 + 2
-        ends = (np.arange(parts * PIECES + 1, dtype=np.float64) / (parts * PIECES) * 2.0**64)[1:-1].astype(np.uint64)
+    for pieces, differing in layouts(len(shingles), percent):
+        ends = (np.arange(1, pieces, dtype=np.float64) / pieces * 2.0**64).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(shingles, ends), [len(shingles)]])
-        pieces = (total[cuts[1:]] - total[cuts[:-1]]).reshape(parts, PIECES)
-        held = np.diff(cuts).reshape(parts, PIECES)
-        chosen = pieces.sum(axis=1, keepdims=True) - pieces  # all pieces but one
-        filled = held.sum(axis=1, keepdims=True) > held
-        place = np.arange(parts * PIECES, dtype=np.uint64) + np.uint64(band << 40)
-        values = _mixed(chosen.ravel() + _mixed(place ^ _SEED))
-        found.append(values if (~filled.all(axis=1)).sum() > 1 else values[filled.ravel()])
+        place = np.arange(pieces, dtype=np.uint64) + np.uint64(pieces << 40)
+        values = _mixed(total[cuts[1:]] - total[cuts[:-1]] + _mixed(place ^ _SEED))
+        filled = cuts[1:] > cuts[:-1]
+        # Similar sets are equal in ``pieces - differing`` pieces at least; with fewer empty ones, one of those is filled.
+        found.append(values[filled] if (~filled).sum() < pieces - differing else values)
     return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
 
 
@@ -100,13 +101,15 @@ def _signed_sets(docs: DataFrame, percent: int, width: int, id_col: str, text_co
 
 
 def _lists(signed: DataFrame) -> DataFrame:
-    """``(value, set, n, copies)``: the sets of every signature that several sets share."""
+    """``(value, set, n, copies)``: the sets of every signature that several sets share.
+
+    Signatures outnumber documents a hundredfold, so they are shuffled once and never sent around.
+    """
     values = signed.select("set", F.col("n_shingles").alias("n"), F.explode("signatures").alias("value"))
-    repeated = stored(values.groupBy("value").count().where(F.col("count") > 1).select("value"), "repeated-signatures")
-    members = stored(values.join(small_side(repeated, 8), "value").groupBy("value", "set", "n")
-                     .agg(F.count(F.lit(1)).alias("copies")), "signature-members")
-    several = members.groupBy("value").count().where(F.col("count") > 1).select("value")
-    return stored(members.join(several, "value"), "signature-lists")
+    holders = Window.partitionBy("value")
+    shared = (values.withColumns({"low": F.min("set").over(holders), "high": F.max("set").over(holders)})
+              .where(F.col("low") != F.col("high")))
+    return stored(shared.groupBy("value", "set", "n").agg(F.count(F.lit(1)).alias("copies")), "signature-lists")
 
 
 def _links(lists: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
@@ -131,50 +134,6 @@ def _links(lists: DataFrame, texts: DataFrame, percent: int, width: int) -> Data
             .where(similar("texts")).select("a", "b"))
 
 
-def _open(lists: DataFrame) -> DataFrame:
-    """Those rows of lists (``value, set, n, component``) that hold sets of several components."""
-    mixed = (lists.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where(F.col("low") != F.col("high")).select("value"))
-    return lists.join(mixed, "value")
-
-
-def _comparable(lists: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """``lists`` without sets that resemble no other set of their lists.
-
-    Two sets of ``n`` and ``m`` shingles must share ``percent / (100 + percent)``
-    of ``n + m``.  Shingles that no other set here holds can't be shared, and
-    ``m`` is at least the smallest size in the lists.  Each set that goes leaves
-    others with more shingles of their own, so this is repeated while it helps.
-    """
-    lists = stored(_open(lists), "open-lists")
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, text in zip(batch.column("set"), batch.column("text")):
-                values = shingle_set(text.as_py(), width).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), name.as_py())), pa.array(values)],
-                                                 names=["set", "shingle"])
-
-    held = stored(texts.join(small_side(lists.select("set").distinct(), 8), "set").select("set", "text")
-                  .mapInArrow(spread, "set bigint, shingle bigint"), "open-shingles")
-    count = lists.select("set").distinct().count()
-    while count:
-        own = (held.groupBy("shingle").agg(F.min("set").alias("set"), F.count(F.lit(1)).alias("holders"))
-               .where(F.col("holders") == 1).groupBy("set").agg(F.count(F.lit(1)).alias("own")))
-        smallest = lists.groupBy("value").agg(F.min("n").alias("smallest"))
-        sizes = (lists.join(smallest, "value").groupBy("set", "n").agg(F.min("smallest").alias("smallest"))
-                 .withColumn("m", F.greatest("smallest", F.ceil(percent * F.col("n") / 100))))
-        shared = F.col("n") - F.coalesce("own", F.lit(0))
-        kept = stored(sizes.join(own, "set", "left").where((100 + percent) * shared >= percent * (F.col("n") + F.col("m")))
-                      .select("set"), "comparable-sets")
-        lists = stored(_open(lists.join(small_side(kept, 8), "set")), "open-lists")
-        before, count = count, lists.select("set").distinct().count()
-        if count > 0.9 * before:
-            break
-        held = held.join(small_side(lists.select("set").distinct(), 8), "set", "left_semi")
-    return lists
-
-
 def _remaining_links(lists: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """``(a, b)`` that connect all similar sets of ``lists`` which are in different components so far."""
     hubs = lists.groupBy("value").agg(F.min("set").alias("hub"))
@@ -222,7 +181,7 @@ def linked_documents(docs: DataFrame, percent: int = 85, width: int = 4, id_col:
     near = connected_components(_links(lists, texts, percent, width), "a", "b")
     marked = (lists.join(near.withColumnRenamed("node", "set"), "set", "left")
               .select("value", "set", "n", F.coalesce("component", "set").alias("component")))
-    remaining = _remaining_links(_comparable(marked, texts, percent, width), texts, percent, width)
+    remaining = _remaining_links(comparable(marked, texts, percent, width), texts, percent, width)
     near = connected_components(remaining.unionByName(near.select(F.col("node").alias("a"), F.col("component").alias("b"))),
                                 "a", "b")
     firsts = (signed.where(F.col("n_shingles") > 0).groupBy("set").agg(F.min("id").alias("first"))
