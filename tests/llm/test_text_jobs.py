@@ -144,6 +144,22 @@ def test_copies_that_resemble_only_some_others(spark):
     assert 10 < len(set(got.values())) < 140
 
 
+def test_heavily_edited_copies_are_not_compared_in_blocks(spark, monkeypatch):
+    base = invented_words(13, 400)
+    docs = []
+    for i in range(60):  # each too far from all others, though they share most of their words
+        words = list(base)
+        for place in random.Random(i).sample(range(400), 20):
+            words[place] = f"edit{i}of{place}"
+        docs.append((i, " ".join(words)))
+    compared, in_blocks = [], near_duplicates.in_blocks
+    monkeypatch.setattr(near_duplicates, "in_blocks",
+                        lambda members, *rest: compared.append(members.count()) or in_blocks(members, *rest))
+    got = near_duplicates.near_duplicates(table(spark, docs)).collect()
+    assert {r["component_id"] for r in got} == set(range(60))
+    assert compared[0] == 0
+
+
 def test_lower_similarity_than_sketches_allow_is_refused(spark):
     with pytest.raises(ValueError):
         near_duplicates.near_duplicates(table(spark, []), percent=60)

@@ -10,10 +10,11 @@
 4. Within a list, everyone is compared with one member first.  The union of
    two sketches estimates their similarity; only clearly dissimilar pairs are
    dropped.  The rest are confirmed on their full sets.
-5. Lists that still hold classes not connected to each other are compared in
-   full, by the same two steps, in blocks inside tasks.  The pairs never become
-   rows: a block gives the members that need the full sets, then the links
-   that connect them.
+5. Of lists that still hold classes not connected to each other, those classes
+   drop out that have too many shingles of their own to resemble any other.
+   The rest are compared in full, by the same two steps, in blocks inside tasks.
+   The pairs never become rows: a block gives the members that need the full
+   sets, then the links that connect them.
 
 Only ids, values and sketches are shuffled, and the texts of classes that pass
 the estimate.
@@ -27,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.set_groups import in_blocks, runs, shared_counts, sides, spanning_links, together
-from tidemark.llm.shingles import set_digest, shingle_set
+from tidemark.llm.set_groups import comparable, in_blocks, runs, shared_counts, sides, spanning_links, together
+from tidemark.llm.shingles import SHINGLE_WORDS, set_digest, shingle_set
 from tidemark.llm.storage import small_side, stored
 from tidemark.operators.components import connected_components
 
@@ -160,6 +161,9 @@ def _remaining_links(listed: DataFrame, near: DataFrame, classes: DataFrame, tex
     """``(a, b)`` that connect all classes which share a list, are similar and not yet connected."""
     listed = stored(listed.join(near.withColumnRenamed("node", "id"), "id", "left")
                     .withColumn("component", F.coalesce("component", "id")), "list-members")
+    # Heavily edited copies share lists with everyone; most have too many shingles of their own to resemble anyone.
+    listed = comparable(listed.withColumnRenamed("id", "set"), texts.withColumnRenamed("id", "set"), percent,
+                        SHINGLE_WORDS).withColumnRenamed("set", "id")
     # Lists with the same members need one look; lists within one component need none.
     open_lists = (listed.groupBy("value").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"),
