@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import physical_plan
 from tests.planar_reference import polygons_overlap
 from tidemark.operators import spatial
 from tidemark.plans import spatial as plans
@@ -73,6 +74,27 @@ def test_contains_matches_brute_force_with_edges_and_holes(spark):
     assert got == want and (1, 3001) not in got and (1, 3000) not in got
 
 
+def test_pairs_that_meet_in_one_task_are_grouped_without_a_shuffle(spark):
+    rnd = random.Random(2)
+    corners = [(rnd.uniform(0, 90), rnd.uniform(0, 90), rnd.uniform(1, 70)) for _ in range(40)]
+    # Squares, and arrows whose tail is cut into: one kind is convex, the other is not.
+    shapes = [((x, y), (x + w, y), (x + w, y + w), (x, y + w)) if i % 2 else
+              ((x, y), (x + w, y), (x + w / 2, y + w / 3), (x, y + w)) for i, (x, y, w) in enumerate(corners)]
+    text = ["POLYGON ((" + ", ".join(f"{x!r} {y!r}" for x, y in (*ring, ring[0])) + "))" for ring in shapes]
+    geoms = spatial.geometry_table(_features(spark, [("zone", wkt) for wkt in text]))
+    pts = [(i, f"car {i % 7}", rnd.uniform(-5, 165), rnd.uniform(-5, 165)) for i in range(2000)]
+    pts += [(2000 + i, "car 0", *ring[0]) for i, ring in enumerate(shapes)]
+    positions = spark.createDataFrame(pts, "pos_id bigint, car string, x double, y double")
+    pairs = spatial.contains_pairs(geoms, positions, cell=16.0, keep=("car",), together=("car",), pairs_per_task=500)
+    want = sorted((g.feature_id, i, car) for g in geoms.collect() for i, car, x, y in pts
+                  if _contains([[(p.x, p.y) for p in ring] for ring in g.rings], x, y))
+    assert sorted(map(tuple, pairs.select("feature_id", "pos_id", "car").collect())) == want
+    met = pairs.groupBy("feature_id", "car").agg(F.count_distinct(F.struct(*spatial.MET)).alias("n"))
+    assert met.agg(F.max("n")).first()[0] == 1 and pairs.select("part").distinct().count() > 1
+    grouped = pairs.groupBy(*spatial.MET, "feature_id", "car").count()
+    assert physical_plan(grouped).count("Exchange hashpartitioning") == physical_plan(pairs).count("Exchange hashpartitioning")
+
+
 def test_intersects_and_overlaps_cases(spark):
     items = [("zone", "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (3 3, 7 3, 7 7, 3 7, 3 3))"),   # 1 with hole
              ("route", "LINESTRING (4 4, 6 6)"),        # 2 inside the hole: no

@@ -94,6 +94,41 @@ def polygon_interior_sql(rings: str, p: str) -> str:
     return f"(NOT {boundary} AND {in_shell} AND NOT {in_hole})"
 
 
+def ring_edges(rings: Column) -> Column:
+    """The edges of every ring, from ``x, y`` to ``to_x, to_y``, as arrays that ``strictly_inside`` tests.
+
+    ``near`` is what the cross product of an edge and a point on it may reach by rounding.
+    """
+    def edge(a: Column, b: Column) -> Column:
+        length = F.sqrt(F.pow(b["x"] - a["x"], 2) + F.pow(b["y"] - a["y"], 2))
+        return F.struct(a["x"].alias("x"), a["y"].alias("y"), b["x"].alias("to_x"), b["y"].alias("to_y"),
+                        (F.greatest(length, F.lit(1.0)) * ON_EDGE_TOLERANCE).alias("near"))
+
+    return F.transform(rings, lambda r: F.zip_with(F.slice(r, 1, F.size(r) - 1), F.slice(r, 2, F.size(r) - 1), edge))
+
+
+def strictly_inside(edges: Column, x: Column, y: Column) -> Column:
+    """Whether a point is in a polygon, given by its ``ring_edges``, but not in a hole or on a boundary.
+
+    It decides as ``polygon_interior_sql`` does. Edges are prepared once per polygon and most points
+    are decided by the few edges at their height, which matters where millions of pairs are tested.
+    """
+    def odd_crossings(ring: Column) -> Column:
+        def crossed(odd: Column, e: Column) -> Column:
+            return odd != (((e["y"] > y) != (e["to_y"] > y))
+                           & (x < (e["to_x"] - e["x"]) * (y - e["y"]) / (e["to_y"] - e["y"]) + e["x"]))
+        return F.aggregate(ring, F.lit(False), crossed)
+
+    def touches(e: Column) -> Column:
+        return ((F.abs((e["to_x"] - e["x"]) * (y - e["y"]) - (e["to_y"] - e["y"]) * (x - e["x"])) <= e["near"])
+                & x.between(F.least(e["x"], e["to_x"]), F.greatest(e["x"], e["to_x"]))
+                & y.between(F.least(e["y"], e["to_y"]), F.greatest(e["y"], e["to_y"])))
+
+    holes = F.slice(edges, 2, F.size(edges))
+    return (odd_crossings(F.element_at(edges, 1)) & ~F.exists(edges, lambda ring: F.exists(ring, touches))
+            & ((F.size(edges) == 1) | ~F.exists(holes, odd_crossings)))
+
+
 def segments_meet_sql(p1: str, p2: str, q1: str, q2: str) -> str:
     """SQL: closed segments ``p1p2`` and ``q1q2`` share at least one point."""
     d1, d2 = _orient(q1, q2, p1), _orient(q1, q2, p2)
@@ -164,6 +199,28 @@ def _along(edge: Column, x: Column, y: Column) -> Column:
     return edge["ux"] * (x - edge["x"]) + edge["uy"] * (y - edge["y"])
 
 
+# Most sides of a convex polygon that points are compared with one by one, without functions over arrays.
+SIDES = 8
+
+
+def convex_sides(rings: Column) -> Column:
+    """The sides of a convex polygon and ``sure``, the distance from all of them that decides; null for other polygons."""
+    edges = polygon_edges(rings)
+    convex = (F.size(rings) == 1) & (F.size(edges) <= SIDES) & F.forall(
+        edges, lambda e: F.forall(edges, lambda corner: _offset(e, corner["x"], corner["y"]) >= -e["near"]))
+    # Twice the distance within which a point counts as on the boundary, which is longer for very short edges.
+    reach = F.array_max(F.transform(edges, lambda e: F.greatest(e["near"], F.lit(ON_EDGE_TOLERANCE) / e["length"]))) * 2
+    sides = F.transform(edges, lambda e: F.struct(e["x"].alias("x"), e["y"].alias("y"), e["ux"].alias("ux"), e["uy"].alias("uy")))
+    return F.when(convex, F.struct(sides.alias("sides"), reach.alias("sure")))
+
+
+def inside_polygon(convex: Column, edges: Column, x: Column, y: Column) -> Column:
+    """``strictly_inside``, with a quick answer for points clearly in or out of a convex polygon (``convex_sides``)."""
+    depth = F.least(*[_offset(F.get(convex["sides"], i), x, y) for i in range(SIDES)])
+    return (F.when(depth > convex["sure"], True).when(depth < -convex["sure"], False)
+            .otherwise(strictly_inside(edges, x, y)))
+
+
 INSIDE, OUTSIDE, SAME_SIDE, OTHER_SIDE = "inside", "outside", "same side", "other side"
 
 

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.geometry import (boundary_places, bounds, grid_cells, line_meets_polygon_sql, parse_wkt,
-                                         partly_overlap, polygon_edges, polygon_interior_sql)
+from tidemark.functions.geometry import (boundary_places, bounds, convex_sides, grid_cells, inside_polygon,
+                                         line_meets_polygon_sql, parse_wkt, partly_overlap, polygon_edges, ring_edges)
 from tidemark.operators import components
 from tidemark.operators.joins import BROADCAST_BYTES, json_bytes
 from tidemark.session import ensure_checkpoint_dir
@@ -24,10 +24,15 @@ from tidemark.session import ensure_checkpoint_dir
 # Side of the smallest grid cells in map units, and how much longer each next size is.
 DEFAULT_CELL = 500.0
 GROWTH = 4
-# Pairs of a position and a zone in the same cell that one task tests.
+# For positions in zones, how much longer each next size of cell is, and the squares along a cell's side.
+ZONE_GROWTH = 2
+SQUARES = 4
+# Pairs of a position and a zone in the same square that one task tests.
 PAIRS_PER_TASK = 5_000_000
 
 BOX = ("min_x", "min_y", "max_x", "max_y")
+# Where a position and a zone meet: the size and place of a cell, and the part of it if it is crowded.
+MET = ("at_level", "cx", "cy", "part")
 
 
 def geometry_table(features: DataFrame) -> DataFrame:
@@ -45,10 +50,10 @@ def routes(geoms: DataFrame) -> DataFrame:
     return geoms.where((F.col("layer") == "route") & (F.col("kind") == "linestring"))
 
 
-def _grid_level(cell: float) -> Column:
+def _grid_level(cell: float, growth: int = GROWTH) -> Column:
     """The size of cell (0 is the smallest) whose side is no shorter than the bounding box."""
     side = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
-    return F.greatest(F.lit(0), F.ceil(F.log(side / cell) / F.log(F.lit(float(GROWTH)))).cast("int"))
+    return F.greatest(F.lit(0), F.ceil(F.log(side / cell) / F.log(F.lit(float(growth)))).cast("int"))
 
 
 def _levels_in_use(shapes: DataFrame) -> list[int]:
@@ -56,8 +61,8 @@ def _levels_in_use(shapes: DataFrame) -> list[int]:
     return sorted(row["level"] for row in shapes.select("level").distinct().collect())
 
 
-def _side(level: Column, cell: float) -> Column:
-    return F.pow(F.lit(float(GROWTH)), level) * cell
+def _side(level: Column, cell: float, growth: int = GROWTH) -> Column:
+    return F.pow(F.lit(float(growth)), level) * cell
 
 
 def _cells(shapes: DataFrame, cell: float, levels: list[int]) -> DataFrame:
@@ -77,47 +82,68 @@ def in_box(positions: DataFrame, min_x: float, min_y: float, max_x: float, max_y
 
 def contains_pairs(zone_geoms: DataFrame, positions: DataFrame, cell: float = DEFAULT_CELL,
                    keep: tuple[str, ...] = (), max_broadcast: int = BROADCAST_BYTES,
-                   pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+                   pairs_per_task: int = PAIRS_PER_TASK, together: tuple[str, ...] = ()) -> DataFrame:
     """``(feature_id, pos_id, *keep)`` for every position strictly inside a zone.
 
-    A point lies in one cell of each size and a zone belongs to one size, so
-    each pair appears once.  Where zones and positions are dense, few bytes of
-    input make many pairs, so the work is divided by the number of pairs to
-    test: positions are dealt to more tasks while zone cells fit a broadcast
-    of ``max_broadcast`` bytes, and crowded cells are split otherwise.
+    A zone belongs to one size of cell and touches small squares of such
+    cells; a point lies in one square of each size, so each pair appears once.  Where zones and positions
+    are dense, few bytes of input make many pairs, so the work is divided by
+    the number of pairs to test: positions are dealt to more tasks while the
+    zones' squares fit a broadcast of ``max_broadcast`` bytes; otherwise both
+    sides meet by cell, and crowded cells are split.
     ``keep`` carries position columns along, so callers need no second join.
+
+    Pairs may far outnumber positions, which makes another shuffle of them
+    costly.  With ``together``, some of the ``keep`` columns, one task finds all
+    pairs of a zone that are equal in them.  The pairs then have the columns
+    ``MET`` too; Spark groups by those, the zone and ``together`` without a shuffle.
     """
     ensure_checkpoint_dir(zone_geoms.sparkSession)
     # The zone side is stored once, so its size check and the join share one parse.
-    zones_once = zone_geoms.select("feature_id", "rings", *BOX, _grid_level(cell).alias("level")).checkpoint(eager=True)
-    levels = _levels_in_use(zones_once)
-    zone_cells = _cells(zones_once, cell, levels).where("own").drop("own")
-    place = ["at_level", "cx", "cy"]
+    zones_once = (zone_geoms.select("feature_id", ring_edges(F.col("rings")).alias("edges"),
+                                    convex_sides(F.col("rings")).alias("convex"), *BOX,
+                                    _grid_level(cell, ZONE_GROWTH).alias("at_level")).checkpoint(eager=True))
+    levels = _levels_in_use(zones_once.select(F.col("at_level").alias("level")))
+    side, square = _side(F.col("at_level"), cell, ZONE_GROWTH), ["at_level", "sx", "sy"]
+    *home, part = MET
+    # A zone is no wider than a cell of its size: it lies in the cell of its lower-left corner and the next ones.
+    zones_once = zones_once.withColumns({"cx": F.floor(F.col("min_x") / side), "cy": F.floor(F.col("min_y") / side)})
+
+    def squares(areas: DataFrame) -> DataFrame:
+        touched = areas.withColumn("_s", F.explode(grid_cells(*[F.col(c) for c in BOX], side / SQUARES)))
+        return touched.withColumns({"sx": F.col("_s.cx"), "sy": F.col("_s.cy")}).drop("_s")
 
     def placed(points: DataFrame) -> DataFrame:
         return (points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
                 .select("pos_id", *keep, F.struct("x", "y").alias("pt"),
                         F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")).alias("at_level"))
-                .withColumn("cx", F.floor(F.col("pt.x") / _side(F.col("at_level"), cell)))
-                .withColumn("cy", F.floor(F.col("pt.y") / _side(F.col("at_level"), cell))))
-
-    parts = (placed(positions).groupBy(*place).agg(F.count(F.lit(1)).alias("points"))
-             .join(zone_cells.groupBy(*place).agg(F.count(F.lit(1)).alias("zones")), place)
-             .select(*place, F.ceil(F.col("points") * F.col("zones") / pairs_per_task).cast("int").alias("parts"),
-                     (F.col("points") * F.col("zones")).alias("pairs")).checkpoint(eager=True))
-    tasks = -(-(parts.agg(F.sum("pairs")).first()[0] or 0) // pairs_per_task)
-    if json_bytes(zone_cells) <= max_broadcast:
+                .withColumns({"sx": F.floor(F.col("pt.x") / (side / SQUARES)), "sy": F.floor(F.col("pt.y") / (side / SQUARES))}))
+
+    tests = (placed(positions).groupBy(*square).agg(F.count(F.lit(1)).alias("points"))
+             .join(squares(zones_once).groupBy(*square, "cx", "cy").agg(F.count(F.lit(1)).alias("zones")), square)
+             .groupBy(*home).agg(F.sum(F.col("points") * F.col("zones")).alias("pairs")).checkpoint(eager=True))
+    tasks = -(-(tests.agg(F.sum("pairs")).first()[0] or 0) // pairs_per_task)
+    if not together and json_bytes(squares(zones_once)) <= max_broadcast:
         wide = positions.repartition(tasks) if tasks > positions.rdd.getNumPartitions() else positions
-        cand = placed(wide).join(F.broadcast(zone_cells), place)
+        cand = placed(wide).join(F.broadcast(squares(zones_once).drop("cx", "cy")), square)
     else:
-        parts, count = parts.drop("pairs"), max(tasks, int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        points = placed(positions).join(parts, place).withColumn("part", F.pmod(F.xxhash64("pos_id"), "parts").cast("int"))
-        areas = zone_cells.join(parts, place).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        by_part = [*place, "part"]
-        cand = points.drop("parts").repartition(count, *by_part).join(areas.drop("parts").repartition(count, *by_part), by_part)
+        # Each crowded cell fills a task at least, so there are never more of them than tasks.
+        crowded = F.broadcast(tests.where(F.col("pairs") > pairs_per_task)
+                              .select(*home, F.ceil(F.col("pairs") / pairs_per_task).cast("int").alias("parts")))
+        count = max(tasks, int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        corners = F.array(*[F.struct(F.lit(i).alias("x"), F.lit(j).alias("y")) for i in (0, 1) for j in (0, 1)])
+        points = (placed(positions).withColumn("_back", F.explode(corners))
+                  .withColumns({"cx": F.floor(F.col("sx") / SQUARES) - F.col("_back.x"),
+                                "cy": F.floor(F.col("sy") / SQUARES) - F.col("_back.y")}).drop("_back", "sx", "sy")
+                  .join(crowded, home, "left")
+                  .withColumn(part, F.pmod(F.xxhash64(*(together or ["pos_id"])), F.coalesce("parts", F.lit(1))).cast("int")))
+        areas = (zones_once.join(crowded, home, "left")
+                 .withColumn(part, F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))))
+        cand = points.drop("parts").repartition(count, *MET).join(areas.drop("parts").repartition(count, *MET), list(MET))
     cand = cand.where((F.col("pt.x") > F.col("min_x")) & (F.col("pt.x") < F.col("max_x"))
                       & (F.col("pt.y") > F.col("min_y")) & (F.col("pt.y") < F.col("max_y")))
-    return cand.where(F.expr(polygon_interior_sql("rings", "pt"))).select("feature_id", "pos_id", *keep)
+    inside = cand.where(inside_polygon(F.col("convex"), F.col("edges"), F.col("pt.x"), F.col("pt.y")))
+    return inside.select(*(MET if together else ()), "feature_id", "pos_id", *keep)
 
 
 def _box_pairs(left: DataFrame, right: DataFrame, cell: float) -> DataFrame:

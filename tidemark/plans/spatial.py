@@ -57,10 +57,14 @@ def zone_overlap_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def zone_occupancy_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position reports and distinct vehicles inside each zone per hour."""
-    pairs = spatial.contains_pairs(spatial.zones(geometries(spark, base_dir)), positions(spark, base_dir),
-                                   keep=("plate_num", "ts"))
-    return (pairs.groupBy("feature_id", F.date_trunc("hour", "ts").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("positions"), F.count_distinct("plate_num").alias("vehicles")))
+    reports = positions(spark, base_dir).withColumn("hour", F.date_trunc("hour", "ts"))
+    seen = ("hour", "plate_num")
+    pairs = spatial.contains_pairs(spatial.zones(geometries(spark, base_dir)), reports, keep=seen, together=seen)
+    # A vehicle's reports of an hour meet a zone in one task, so each part counts its own vehicles and the counts add up.
+    return (pairs.groupBy(*spatial.MET, "feature_id", *seen).agg(F.count(F.lit(1)).alias("positions"))
+            .groupBy(*spatial.MET, "feature_id", "hour")
+            .agg(F.sum("positions").alias("positions"), F.count("plate_num").alias("vehicles"))
+            .groupBy("feature_id", "hour").agg(F.sum("positions").alias("positions"), F.sum("vehicles").alias("vehicles")))
 
 
 def latest_vehicle_positions(spark: SparkSession, base_dir: str) -> DataFrame:
