@@ -139,7 +139,9 @@ def contains_pairs(zone_geoms: DataFrame, positions: DataFrame, cell: float = DE
                   .withColumn(part, F.pmod(F.xxhash64(*(together or ["pos_id"])), F.coalesce("parts", F.lit(1))).cast("int")))
         areas = (zones_once.join(crowded, home, "left")
                  .withColumn(part, F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))))
-        cand = points.drop("parts").repartition(count, *MET).join(areas.drop("parts").repartition(count, *MET), list(MET))
+        # The zones of a task are few beside its positions, so only they are held and nothing is sorted.
+        areas = areas.drop("parts").repartition(count, *MET).hint("shuffle_hash")
+        cand = points.drop("parts").repartition(count, *MET).join(areas, list(MET))
     cand = cand.where((F.col("pt.x") > F.col("min_x")) & (F.col("pt.x") < F.col("max_x"))
                       & (F.col("pt.y") > F.col("min_y")) & (F.col("pt.y") < F.col("max_y")))
     inside = cand.where(inside_polygon(F.col("convex"), F.col("edges"), F.col("pt.x"), F.col("pt.y")))
