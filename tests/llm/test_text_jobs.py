@@ -190,3 +190,12 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.train(*toxicity.labelled_sample(docs, labels))
     assert [r["predicted"] for r in toxicity.score_toxicity(docs, model).collect()] == [0]
+
+
+def test_training_texts_do_not_reach_the_driver(spark, monkeypatch):
+    docs = table(spark, [(i, " ".join(invented_words(i, 200))) for i in range(20)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    collect, received = type(docs).collect, []
+    monkeypatch.setattr(type(docs), "collect", lambda self: received.append(collect(self)) or received[-1])
+    toxicity.train(*toxicity.labelled_sample(docs, labels))
+    assert received and all(len(str(value)) < 50 for rows in received for row in rows for value in row)

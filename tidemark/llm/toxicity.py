@@ -18,7 +18,6 @@ threshold calibrated on the training documents.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -26,7 +25,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import worker_state
+from tidemark.llm.storage import stored, worker_state
+from tidemark.sources.tables import spread_narrow_input
 
 _WORD = re.compile(r"[^\W\d_]+")
 # Lengths of word beginnings considered for the toxic dictionary.
@@ -35,6 +35,8 @@ _REPEATS = 3
 _LEVEL = 13
 # Words whose result a worker remembers before it starts afresh.
 MAX_KNOWN = 1_000_000
+# Labelled texts cut into words at a time within a task.
+TEXTS_AT_ONCE = 200
 
 
 @dataclass(frozen=True)
@@ -83,59 +85,92 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall(text.lower()) if text else []
 
 
-def _support(texts: list[list[str]]) -> dict[str, int]:
-    """For every word beginning, after how many different words it occurs."""
-    before: dict[str, set[str]] = defaultdict(set)
-    for words in texts:
-        for previous, word in zip(["", *words], words):
-            for n in _STEMS:
-                if len(word) < n:
-                    break
-                before[word[:n]].add(previous)
-    return {stem: len(words) for stem, words in before.items()}
+def _words_by_text(texts: DataFrame) -> DataFrame:
+    """``(text, toxic, words)`` of every labelled text, numbered by ``text``; all words in their order."""
+    def cut(batches):
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                words = pa.array([words_of(t) for t in part.column("text").to_pylist()], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), words], names=["toxic", "words"])
+
+    cut_up = spread_narrow_input(texts.select("toxic", "text")).mapInArrow(cut, "toxic boolean, words array<string>")
+    return stored(cut_up.select(F.monotonically_increasing_id().alias("text"), "toxic", "words"), "labelled-words")
+
+
+def _stems(words: DataFrame) -> DataFrame:
+    """``(stem, previous)``: every word beginning with each different word that it occurs after."""
+    after = F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("previous"), F.col("words").alias("word"))
+    pairs = (words.select(F.explode(after).alias("pair")).select("pair.previous", "pair.word")
+             .where(F.length("word") >= _STEMS[0]).distinct())
+    lengths = F.sequence(F.lit(_STEMS[0]), F.least(F.lit(_STEMS[-1]), F.length("word")))
+    return pairs.select("previous", "word", F.explode(lengths).alias("n")).select(
+        F.expr("substring(word, 1, n)").alias("stem"), "previous").distinct()
+
+
+def _savings(words: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``(word, texts, saved)``: the bytes that each word saves under ``model``."""
+    def measure(batches):
+        windows = Windows(model)
+        for batch in batches:
+            names = batch.column("word").to_pylist()
+            saved = windows.saved(set(names))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("texts"),
+                                              pa.array([saved[w] for w in names], pa.int32())],
+                                             names=["word", "texts", "saved"])
+
+    return words.select("word", "texts").mapInArrow(measure, "word string, texts bigint, saved int")
 
 
-def train(toxic: list[str], ordinary: list[str], least_share: float = 0.015, least_ratio: float = 20.0,
+def train(toxic: DataFrame, ordinary: DataFrame, least_share: float = 0.015, least_ratio: float = 20.0,
           passes: int = 4, hard_words: int = 100,
           hard_bytes: int = 8, wrong_weight: float = 10.0) -> ToxicityModel:
-    """Train both dictionaries and the threshold on texts of the two kinds.
+    """Train both dictionaries and the threshold on tables with a column ``text``, one of each kind.
 
     The threshold maximises the share of toxic texts found minus
     ``wrong_weight`` times the share of ordinary ones flagged, as most text is
     ordinary.  Without texts of both kinds nothing can be learnt, and no text will be
-    called toxic.
+    called toxic.  The driver receives only the words chosen for the
+    dictionaries and a histogram.
     """
-    sides = [[words_of(t) for t in texts] for texts in (toxic, ordinary)]
-    if not toxic or not ordinary:
+    texts = _words_by_text(toxic.select("text", F.lit(True).alias("toxic"))
+                           .unionByName(ordinary.select("text", F.lit(False).alias("toxic"))))
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
         return ToxicityModel(b"", b"", threshold=1)
-    inside, outside = (_support(texts) for texts in sides)
-    least = max(4.0, least_share * len(toxic))
-    telling = [s for s, n in inside.items() if n >= least
-               and n / len(toxic) >= least_ratio * (outside.get(s, 0) + 0.5) / len(ordinary)]
+    inside = (_stems(texts.where("toxic")).groupBy("stem").agg(F.count(F.lit(1)).alias("inside"))
+              .where(F.col("inside") >= max(4.0, least_share * sizes[True])))
+    inside = stored(inside, "toxic-stems")
+    outside = (_stems(texts.where("not toxic")).join(F.broadcast(inside.select("stem")), "stem", "left_semi")
+               .groupBy("stem").agg(F.count(F.lit(1)).alias("outside")))
+    support = inside.join(outside, "stem", "left").withColumn("outside", F.coalesce("outside", F.lit(0)))
+    telling = {r["stem"]: r["inside"] - least_ratio * r["outside"] * sizes[True] / sizes[False] for r in support.where(
+        F.col("inside") / sizes[True] >= least_ratio * (F.col("outside") + 0.5) / sizes[False]).collect()}
+    least = max(4.0, least_share * sizes[True])
     chosen: list[str] = []
-
-    def gain(stem: str) -> float:
-        return inside[stem] - least_ratio * outside.get(stem, 0) * len(toxic) / len(ordinary)
-
-    for stem in sorted(telling, key=lambda s: (-round(gain(s) / least), -len(s), s)):
+    for stem in sorted(telling, key=lambda s: (-round(telling[s] / least), -len(s), s)):
         if not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
             chosen.append(stem)
     dictionary = b"".join(map(_spelled, reversed(chosen)))
-    common = Counter(w for words in sides[1] for w in set(words))
+    held = texts.select("text", "toxic", F.explode(F.array_distinct("words")).alias("word"))
+    vocabulary = spread_narrow_input(stored(
+        held.groupBy("word").agg(F.count_if(~F.col("toxic")).alias("texts")), "labelled-vocabulary"))
     against: list[str] = []
     for _ in range(passes):
-        saved = Windows(ToxicityModel(dictionary, b"".join(map(_spelled, against)))).saved(set(common))
-        hard = sorted((w for w in common if saved[w] >= hard_bytes), key=lambda w: (-saved[w], -common[w], w))
+        saved = _savings(vocabulary.where("texts > 0"), ToxicityModel(dictionary, b"".join(map(_spelled, against))))
+        hard = (saved.where(F.col("saved") >= hard_bytes).orderBy(F.desc("saved"), F.desc("texts"), "word")
+                .limit(hard_words // passes).collect())
         if not hard:
             break
-        against += hard[:hard_words // passes]
+        against += [r["word"] for r in hard]
     model = ToxicityModel(dictionary, b"".join(map(_spelled, against)))
-    windows = Windows(model)
-    best = [Counter(_strongest(windows, set(words))[0] for words in texts) for texts in sides]
-    sizes = [sum(b.values()) for b in best]
+    strongest = (held.join(_savings(vocabulary, model).where("saved > 0"), "word")
+                 .groupBy("text", "toxic").agg(F.max("saved").alias("most")))
+    best = strongest.groupBy("toxic", "most").count().collect()
 
     def accuracy(threshold: int) -> float:
-        found, wrong = (sum(n for m, n in b.items() if m >= threshold) / size for b, size in zip(best, sizes))
+        found, wrong = (sum(r["count"] for r in best if r["toxic"] == kind and r["most"] >= threshold) / sizes[kind]
+                        for kind in (True, False))
         return found - wrong_weight * wrong
 
     return ToxicityModel(model.toxic, model.ordinary, max(range(1, 30), key=lambda t: (accuracy(t), t)))
@@ -160,11 +195,10 @@ def toxicity_score(windows: Windows, text: str | None, threshold: int) -> float:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 3000, max_chars: int = 20_000,
                     id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "toxic") -> tuple[list[str], list[str]]:
-    """Toxic and ordinary training texts: up to ``rows`` of each, chosen by a hash of their ids.
+                    label_col: str = "toxic") -> tuple[DataFrame, DataFrame]:
+    """Toxic and ordinary training texts (``text``): up to ``rows`` of each, chosen by a hash of their ids.
 
-    Only texts of up to ``max_chars`` characters are taken, which bounds what
-    the driver receives to ``2 * rows * max_chars`` characters.
+    Only texts of up to ``max_chars`` characters are taken.
     """
     picked = None
     for value in (1, 0):
@@ -172,10 +206,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 3000, max_ch
                .distinct().orderBy(F.xxhash64("_id"), "_id").limit(rows).withColumn("_toxic", F.lit(value)))
         picked = own if picked is None else picked.unionByName(own)
     text = F.col(text_col).cast("string")
-    found = (docs.where(F.length(text) <= max_chars).select(F.col(id_col).alias("_id"), text.alias("_text"))
-             .join(F.broadcast(picked), "_id").select("_id", "_text", "_toxic").distinct()
-             .orderBy("_id", "_text").collect())
-    return [r["_text"] for r in found if r["_toxic"]], [r["_text"] for r in found if not r["_toxic"]]
+    found = stored(docs.where(F.length(text) <= max_chars).select(F.col(id_col).alias("_id"), text.alias("text"))
+                   .join(F.broadcast(picked), "_id").select("_id", "text", "_toxic").distinct(), "labelled-texts")
+    return found.where("_toxic = 1").select("text"), found.where("_toxic = 0").select("text")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
@@ -185,7 +218,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     id_type = rows.schema["id"].dataType.simpleString()
 
     def score(batches):
-        known = worker_state("toxic windows").setdefault(model, {})
+        kept = worker_state("toxic windows")
+        if model not in kept:
+            kept.clear()  # results under an earlier model are of no more use
+        known = kept.setdefault(model, {})
         windows = Windows(model, known)
         for batch in batches:
             scores = [toxicity_score(windows, t, model.threshold) for t in batch.column("text").to_pylist()]
