@@ -28,6 +28,20 @@ def test_pieces_give_the_ids_of_whole_texts(text):
     assert WordIds(WORDS).encode([text])[0].tolist() == load_tokenizer(WORDS).encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("aZsSßÉéÿÑ'.,;:!?µ×", min_size=1, max_size=7), max_size=12).map(" ".join))
+def test_plain_words_give_the_ids_of_whole_texts(text):
+    assert WordIds(WORDS).encode([text])[0].tolist() == load_tokenizer(WORDS).encode(text, add_special_tokens=False).ids
+
+
+def test_plain_words_skip_the_normalizer(monkeypatch):
+    words = WordIds(WORDS)
+    whole = words._ids("Some Plänty, plain; words plain?!")
+    monkeypatch.setattr(words, "_ids", None)
+    words._reset()
+    assert words.encode(["Some Plänty,  plain;\nwords plain?!"])[0].tolist() == whole
+
+
 def test_counts_of_odd_rows(spark):
     docs = [(1, "Hello world"), (1, "Hello world"), (2, None), (3, ""), (None, "x"), (4, "word " * 50_000)]
     got = token_counts.token_counts(spark.createDataFrame(docs, "doc_id long, text string"), BYTES).collect()

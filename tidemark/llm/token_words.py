@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import compress, repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
 
@@ -23,6 +23,9 @@ BATCH_CHARS = 200_000
 _UNSAFE_SPACE = re.compile(r"\s ")
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 _MARK = "\x01"
+# Words of letters whose case and bytes are simple, and the marks that may follow them.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
 
 
 def load_tokenizer(path: str):
@@ -115,21 +118,49 @@ class WordIds:
     """Token ids of texts under a tokenizer that drops white space.
 
     Words between white space are encoded once each.  A tokenizer for which
-    that would change the ids encodes whole texts instead.
+    that would change the ids encodes whole texts instead.  Plain words go
+    straight to the tokenizer's model, in the form that its normalizer and
+    pattern would give them, if a trial shows that this form is right.
     """
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
+        self.model = self.tokenizer.model
         self.state = worker_state(f"word ids {path}")
         if not self.state:
             self._reset()
             probe = [self._ids(t) for t in ("one two", "one", "two", " one\n\ntwo ", _MARK)]
             self.state["by_word"] = probe[0] == probe[1] + probe[2] == probe[3] and len(probe[4]) == 1
             self.state["mark"] = probe[4][0] if probe[4] else -1
+            from tokenizers.pre_tokenizers import ByteLevel
+            letters = [c for c in map(chr, range(256)) if re.match(f"[{_LETTERS}]", c)]
+            as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+            self.state["bytes"] = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in letters if not c.isascii()}
+            trial = [f"{a}{b}{end}" for a in letters for b in "aZé" for end in ("", ".", ",", "?!", ";:")]
+            self.state["plain"] = self._ids(" ".join(trial)) == [
+                i for word in trial for part in _PLAIN.fullmatch(word).groups() for i in self._plain_ids(part.lower())]
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids  # without offsets
 
+    def _plain_ids(self, part: str) -> list[int]:
+        """The ids of the lower-case letters of a plain word, or of the marks after them."""
+        if not part.isascii():
+            part = part.translate(self.state["bytes"])
+        return [token.id for token in self.model.tokenize(part)] if part else []
+
+    def _learn_plain(self, words: set[str]) -> None:
+        """Learn the plain ones among ``words`` from their letters and marks, of which most are known."""
+        state, place = self.state, self.state["place"]
+        parts = {w: (found[1].lower(), found[2]) for w in words if (found := _PLAIN.fullmatch(w))}
+        new = list(set(chain.from_iterable(parts.values())) - place.keys())
+        ids = [self._plain_ids(part) for part in new]
+        self._add(new, np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)))
+        made = [w for w in parts if w not in place]
+        at = np.fromiter(map(place.__getitem__, chain.from_iterable(map(parts.__getitem__, made))), np.int64, 2 * len(made))
+        sizes = state["size"][at]
+        self._add(made, state["ids"][_places(state["start"][at], sizes)], sizes.reshape(-1, 2).sum(axis=1))
+
     def _reset(self) -> None:
         self.state.update(place={}, start=np.zeros(1024, np.int64), size=np.zeros(1024, np.int32),
                           again=np.zeros(1024, bool), ids=np.zeros(4096, np.uint32), used=0)
@@ -157,6 +188,9 @@ class WordIds:
         state["used"] += len(ids)
 
     def _learn(self, words: set[str]) -> None:
+        if self.state["plain"]:
+            self._learn_plain(words)
+            words = words - self.state["place"].keys()
         for run in byte_batches([w for w in words if _MARK not in w]):
             text = f" {_MARK} ".join(run) + f" {_MARK}"
             ids = np.array(self._ids(text), dtype=np.uint32)
@@ -175,14 +209,17 @@ class WordIds:
         if len(self.state["place"]) > MAX_KNOWN:
             self._forget()
         # Only spaces and line feeds cut a text: both are white space to every tokenizer.
-        cut = [[w for w in text.replace("\n", " ").split(" ") if w] for text in texts]
-        known = len(self.state["place"])
-        unknown = set().union(*cut) - self.state["place"].keys()
-        if unknown:
-            self._learn(unknown)
-        state, out = self.state, []
-        for words in cut:
-            at = np.fromiter(map(state["place"].get, words, repeat(-1)), np.int64, len(words))
-            state["again"][at[at < known]] = True
-            out.append(state["ids"][_places(state["start"][at], state["size"][at])])
-        return out
+        cut = [text.replace("\n", " ").split(" ") for text in texts]
+        words = list(chain.from_iterable(cut))
+        place = self.state["place"]
+        at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(at < 0)
+        self.state["again"][at[at >= 0]] = True
+        if len(new):
+            missing = [words[i] for i in new.tolist()]
+            self._learn(set(missing))
+            at[new] = np.fromiter(map(place.__getitem__, missing), np.int64, len(missing))
+        sizes = self.state["size"][at]
+        ids = self.state["ids"][_places(self.state["start"][at], sizes)]
+        ends = np.append(0, np.cumsum(sizes, dtype=np.int64))[np.cumsum([len(c) for c in cut], dtype=np.int64)]
+        return np.split(ids, ends[:-1]) if texts else []
