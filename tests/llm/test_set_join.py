@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import physical_plan
 from tests.llm import plain
-from tidemark.llm import set_join
+from tidemark.llm import set_groups, set_join
 
 
 def words(seed, n):
@@ -73,6 +73,27 @@ def test_signatures_are_shuffled_once_and_never_broadcast(spark, monkeypatch):
     assert "".join(plans).count("Exchange") == 1
 
 
+def test_lists_of_the_same_sets_count_once(spark):
+    lists = [(value, name, 9, 1) for value, names in ((1, (7, 8)), (2, (8, 7)), (3, (7, 8, 9)), (4, (8, 9))) for name in names]
+    kept = set_join._different(spark.createDataFrame(lists, "value long, set long, n long, copies long"))
+    assert sorted(map(tuple, kept.collect())) == [row for row in lists if row[0] != 2]
+
+
+def test_rows_of_a_long_list_are_not_dealt_to_one_task(spark):
+    lists = spark.createDataFrame([(1, 7, 9, 7), (1, 8, 6, 8), (2, 5, 9, 5), (2, 6, 9, 5)],
+                                  "value long, set long, n long, component long")
+    found = set_groups._open(lists)
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 9, 7, 6, 7), (1, 8, 6, 8, 6, 7)]
+    assert "hashpartitioning(value" not in physical_plan(found)
+
+
+def test_groups_without_any_id(spark):
+    first, second = words(11, 150), words(12, 150)
+    docs = [(None, " ".join(first)), (None, " ".join(first[:-1])), (None, " ".join(second)), (5, " ".join(second[:-1]))]
+    got = set_join.linked_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, 147, None), (None, 146, None), (None, 147, 5), (5, 146, 5)], key=str)
+
+
 def test_few_signatures_for_a_set():
     shingles = np.unique(np.random.default_rng(5).integers(0, 2**64, 490, np.uint64))
     assert len(set_join.signatures(shingles, 85)) < 200

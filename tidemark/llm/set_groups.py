@@ -17,14 +17,19 @@ WIDTH = 2048
 
 
 def _open(lists: DataFrame) -> DataFrame:
-    """Those rows of lists (``value, set, n, component``) that hold sets of several components."""
-    mixed = (lists.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where(F.col("low") != F.col("high")).select("value"))
-    return lists.join(mixed, "value")
+    """Those rows of lists (``value, set, n, component``) that hold sets of several components.
+
+    Each has the ``smallest`` size and the ``first`` set of its list.  What is known of each list is sent to
+    the rows while it is small: dealt by list, the rows of a long one would all go to one task.
+    """
+    mixed = (lists.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.min("n").alias("smallest"), F.min("set").alias("first"))
+             .where(F.col("low") != F.col("high")).select("value", "smallest", "first"))
+    return lists.select("value", "set", "n", "component").join(small_side(stored(mixed, "mixed-lists"), 24), "value")
 
 
 def comparable(lists: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """``lists`` without sets that resemble no other set of their lists.
+    """``lists`` without sets that resemble no other set of their lists, as ``_open`` gives them.
 
     Two sets of ``n`` and ``m`` shingles must share ``percent / (100 + percent)``
     of ``n + m``.  Shingles that no other set here holds can't be shared, and
@@ -46,8 +51,7 @@ def comparable(lists: DataFrame, texts: DataFrame, percent: int, width: int) ->
     while count:
         own = (held.groupBy("shingle").agg(F.min("set").alias("set"), F.count(F.lit(1)).alias("holders"))
                .where(F.col("holders") == 1).groupBy("set").agg(F.count(F.lit(1)).alias("own")))
-        smallest = lists.groupBy("value").agg(F.min("n").alias("smallest"))
-        sizes = (lists.join(smallest, "value").groupBy("set", "n").agg(F.min("smallest").alias("smallest"))
+        sizes = (lists.groupBy("set", "n").agg(F.min("smallest").alias("smallest"))
                  .withColumn("m", F.greatest("smallest", F.ceil(percent * F.col("n") / 100))))
         shared = F.col("n") - F.coalesce("own", F.lit(0))
         kept = stored(sizes.join(own, "set", "left").where((100 + percent) * shared >= percent * (F.col("n") + F.col("m")))

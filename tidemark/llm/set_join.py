@@ -7,7 +7,7 @@
    signature for each of its pieces.  Few numbers of pieces are in use, so most
    sets need only one or two of them for partners of all sizes.  Some pieces
    are to spare, so empty ones need no signature unless a set has many.
-3. Sets with a common signature form a list.  All are compared with one set of
+3. Sets with a common signature form a list; equal lists count once.  All are compared with one set of
    the list first; the links found connect most groups of copies.
 4. Of lists that still hold sets not connected with each other, those sets
    drop out that have too many shingles of their own to resemble any other.
@@ -112,11 +112,22 @@ def _lists(signed: DataFrame) -> DataFrame:
     return stored(shared.groupBy("value", "set", "n").agg(F.count(F.lit(1)).alias("copies")), "signature-lists")
 
 
+def _different(lists: DataFrame) -> DataFrame:
+    """``lists`` without those that hold the same sets as another.
+
+    Similar sets share many signatures, which often leads to as many equal lists.
+    """
+    sets = lists.groupBy("value").agg(F.count(F.lit(1)).alias("sets"), F.bit_xor(F.xxhash64("set")).alias("x"),
+                                      F.bit_xor(F.xxhash64("set", F.lit(1))).alias("y"))
+    kept = stored(sets.groupBy("sets", "x", "y").agg(F.min("value").alias("value")).select("value"), "different-lists")
+    return stored(lists.join(small_side(kept, 8), "value", "left_semi"), "signature-lists")
+
+
 def _links(lists: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """``(a, b)``: similar pairs of the most copied set of each list with all others of it."""
     first = lists.groupBy("value").agg(F.max(F.struct("copies", "set", "n")).alias("hub"))
     fits = (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")) & (F.col("set") != F.col("hub.set"))
-    pairs = stored(lists.join(stored(first, "hubs"), "value").where(fits)
+    pairs = stored(lists.join(small_side(stored(first, "hubs"), 32), "value").where(fits)
                    .select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b")).distinct(),
                    "signature-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set"), "a", "b")
@@ -136,8 +147,7 @@ def _links(lists: DataFrame, texts: DataFrame, percent: int, width: int) -> Data
 
 def _remaining_links(lists: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """``(a, b)`` that connect all similar sets of ``lists`` which are in different components so far."""
-    hubs = lists.groupBy("value").agg(F.min("set").alias("hub"))
-    groups = connected_components(lists.join(hubs, "value"), "set", "hub")
+    groups = connected_components(lists, "set", "first")
     members = (lists.select("set", "n", "component").distinct()
                .join(groups.select(F.col("node").alias("set"), F.col("component").alias("value")), "set")
                .select("value", F.col("set").alias("id"), "n", "component")
@@ -171,7 +181,7 @@ def linked_documents(docs: DataFrame, percent: int = 85, width: int = 4, id_col:
     result; a row without an id never names a component.
     """
     signed = stored(_signed_sets(docs, percent, width, id_col, text_col), "signed-sets")
-    lists = _lists(signed)
+    lists = _different(_lists(signed))
     listed = lists.select("set").distinct()
     chosen = (signed.select("set", "copy").join(small_side(listed, 8), "set", "left_semi")
               .groupBy("set").agg(F.min("copy").alias("copy")))
@@ -179,16 +189,19 @@ def linked_documents(docs: DataFrame, percent: int = 85, width: int = 4, id_col:
     texts = stored(docs.select(F.xxhash64(text).alias("copy"), text.alias("text")).join(small_side(chosen, 16), "copy")
                    .groupBy("set").agg(F.first("text").alias("text")), "set-texts")
     near = connected_components(_links(lists, texts, percent, width), "a", "b")
-    marked = (lists.join(near.withColumnRenamed("node", "set"), "set", "left")
-              .select("value", "set", "n", F.coalesce("component", "set").alias("component")))
+    marked = stored(lists.join(small_side(near.withColumnRenamed("node", "set"), 16), "set", "left")
+                    .select("value", "set", "n", F.coalesce("component", "set").alias("component")), "list-members")
     remaining = _remaining_links(comparable(marked, texts, percent, width), texts, percent, width)
     near = connected_components(remaining.unionByName(near.select(F.col("node").alias("a"), F.col("component").alias("b"))),
                                 "a", "b")
     firsts = (signed.where(F.col("n_shingles") > 0).groupBy("set").agg(F.min("id").alias("first"))
               .join(near.withColumnRenamed("node", "set"), "set", "left")
               .withColumn("component", F.coalesce("component", "set")))
-    smallest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = stored(firsts.join(smallest, "component").select("set", "component_id"), "set-components")
+    # Most sets are alone; only those of a group need its smallest id, and a large group stays spread.
+    smallest = stored(firsts.groupBy("component").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("sets"))
+                      .where(F.col("sets") > 1).drop("sets"), "smallest-ids")
+    named = stored(firsts.join(small_side(smallest, 16), "component", "left")
+                   .select("set", F.coalesce("component_id", "first").alias("component_id")), "set-components")
     return (signed.select("id", "n_shingles", "set").join(named, "set", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
