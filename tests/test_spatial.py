@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import physical_plan
 from tests.planar_reference import polygons_overlap
+from tidemark.functions import geometry
 from tidemark.operators import spatial
 from tidemark.plans import spatial as plans
 
@@ -234,3 +235,21 @@ def test_components_on_a_long_chain(spark):
     nodes = nodes.unionByName(spark.createDataFrame([(100,), (101,)], "feature_id bigint"))
     labels = {r.feature_id: r.cluster_id for r in spatial.connected_components(nodes, edges).collect()}
     assert all(labels[i] == 0 for i in range(n)) and labels[100] == labels[101] == 100
+
+
+def test_lines_meet_polygons_where_they_share_a_point(spark):
+    square = "POLYGON ((0 0, 8 0, 8 8, 0 8, 0 0), (2 2, 6 2, 6 6, 2 6, 2 2))"
+    lines = {"LINESTRING (3 3, 5 5)": False, "LINESTRING (3 3, 6 4)": True, "LINESTRING (1 1, 1 3)": True,
+             "LINESTRING (8 8, 9 9)": True, "LINESTRING (9 0, 12 0)": False, "LINESTRING (7 9, 9 7)": True,
+             "LINESTRING (7 10, 10 7)": False, "LINESTRING (-1 4, 9 4)": True, "LINESTRING (8 2, 8 3)": True,
+             "LINESTRING (4 4, 4 4)": False, "LINESTRING (9 9, 10 1, 7 1)": True}
+    features = [(i, line, square) for i, line in enumerate(lines)]
+    shapes = spark.createDataFrame(features, "id int, line string, polygon string").select(
+        "id", geometry.parse_wkt(F.col("line"))["rings"][0].alias("line"), geometry.parse_wkt(F.col("polygon"))["rings"].alias("rings"))
+    met = shapes.select("id", F.expr(geometry.line_meets_polygon_sql("line", "rings"))).collect()
+    assert [row[1] for row in sorted(met)] == list(lines.values())
+
+
+def test_boundary_is_tested_only_for_points_in_the_shell():
+    test = geometry.polygon_interior_sql("rings", "p")
+    assert test.index(geometry.inside_ring_sql("element_at(rings, 1)", "p")) < test.index(geometry.on_ring_sql("r", "p"))

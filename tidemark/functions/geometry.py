zone_intersects_routes: decide most pairs of segments early

Symptom: CPU time grew much faster than the tables, since routes and zones close to each other multiply and each such pair gets the exact test.
Evidence: over ten times the features there are 97 times as many close pairs (41,818), and testing them took about three times as long as finding them.
Fix: the test takes segments once instead of looking up every point by its number, leaves out the tests for touching where bounding boxes are apart, and tests a polygon's boundary only for points inside its shell. The answers are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 588 -> 430 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 54 -> 54 MB; at 6 GB of input CPU 15676 -> 6801 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 1606 -> 689 s, peak JVM execution memory of a task 191 -> 191 MB; with hot keys, at 1 GB of input CPU 702 -> 442 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 54 -> 54 MB.

@@ -91,7 +91,8 @@ def polygon_interior_sql(rings: str, p: str) -> str:
     boundary = f"exists({rings}, r -> {on_ring_sql('r', p)})"
     in_shell = inside_ring_sql(f"element_at({rings}, 1)", p)
     in_hole = f"exists(slice({rings}, 2, size({rings})), h -> {inside_ring_sql('h', p)})"
-    return f"(NOT {boundary} AND {in_shell} AND NOT {in_hole})"
+    # Few points are in the shell, so the costly test of the boundary comes last.
+    return f"({in_shell} AND NOT {in_hole} AND NOT {boundary})"
 
 
 def ring_edges(rings: Column) -> Column:
@@ -130,13 +131,25 @@ def strictly_inside(edges: Column, x: Column, y: Column) -> Column:
 
 
 def segments_meet_sql(p1: str, p2: str, q1: str, q2: str) -> str:
-    """SQL: closed segments ``p1p2`` and ``q1q2`` share at least one point."""
+    """SQL: closed segments ``p1p2`` and ``q1q2`` share at least one point.
+
+    Most pairs are told apart by one side of one segment and by their bounding boxes.
+    """
     d1, d2 = _orient(q1, q2, p1), _orient(q1, q2, p2)
     d3, d4 = _orient(p1, p2, q1), _orient(p1, p2, q2)
-    proper = f"((({d1} > 0 AND {d2} < 0) OR ({d1} < 0 AND {d2} > 0)) AND (({d3} > 0 AND {d4} < 0) OR ({d3} < 0 AND {d4} > 0)))"
+    proper = (f"(if({d1} > 0, {d2} < 0, {d1} < 0 AND {d2} > 0) AND "
+              f"if({d3} > 0, {d4} < 0, {d3} < 0 AND {d4} > 0))")
+    boxes_meet = " AND ".join(f"least({a}.{c}, {b}.{c}) <= greatest({d}.{c}, {e}.{c})"
+                              for a, b, d, e in ((p1, p2, q1, q2), (q1, q2, p1, p2)) for c in "xy")
     touch = (f"(({d1} = 0 AND {_in_box(q1, q2, p1)}) OR ({d2} = 0 AND {_in_box(q1, q2, p2)}) OR "
              f"({d3} = 0 AND {_in_box(p1, p2, q1)}) OR ({d4} = 0 AND {_in_box(p1, p2, q2)}))")
-    return f"({proper} OR {touch})"
+    return f"({proper} OR ({boxes_meet} AND {touch}))"
+
+
+def _segments(points: str) -> str:
+    """SQL: the segments of an array of points, from ``a`` to ``b``."""
+    return (f"zip_with(slice({points}, 1, size({points}) - 1), slice({points}, 2, size({points}) - 1), "
+            f"(a, b) -> named_struct('a', a, 'b', b))")
 
 
 def line_meets_polygon_sql(line: str, rings: str) -> str:
@@ -145,11 +158,8 @@ def line_meets_polygon_sql(line: str, rings: str) -> str:
     Either some segment of the line meets some polygon edge, or the line
     lies wholly in the interior (tested with its first vertex).
     """
-    s1, s2 = f"element_at({line}, j)", f"element_at({line}, j + 1)"
-    e1, e2 = "element_at(rg, i)", "element_at(rg, i + 1)"
-    meet = segments_meet_sql(s1, s2, e1, e2)
-    edges = (f"exists({rings}, rg -> exists(sequence(1, size(rg) - 1), i -> "
-             f"exists(sequence(1, size({line}) - 1), j -> {meet})))")
+    meet = segments_meet_sql("s.a", "s.b", "e.a", "e.b")
+    edges = f"exists({_segments(line)}, s -> exists({rings}, rg -> exists({_segments('rg')}, e -> {meet})))"
     first = f"element_at({line}, 1)"
     return f"({edges} OR {polygon_interior_sql(rings, first)})"
 
