@@ -96,6 +96,19 @@ def test_pairs_that_meet_in_one_task_are_grouped_without_a_shuffle(spark):
     assert physical_plan(grouped).count("Exchange hashpartitioning") == physical_plan(pairs).count("Exchange hashpartitioning")
 
 
+def test_positions_go_only_to_cells_with_zones_that_reach_them(spark):
+    zones = spatial.zones(spatial.geometry_table(_features(spark, [("zone", "POLYGON ((1 1, 9 1, 9 9, 1 9, 1 1))")])))
+    pts = [(1, "a", 5.0, 5.0), (1, "a", 5.0, 5.0), (2, None, 6.0, 5.0), (3, "a", None, 5.0), (4, "a", 9.0, 5.0),
+           (None, "b", 2.0, 2.0), (5, "b", 900.0, 900.0)]
+    positions = spark.createDataFrame(pts, "pos_id bigint, car string, x double, y double")
+    pairs = spatial.contains_pairs(zones, positions, cell=8.0, keep=("car",), together=("car",))
+    found = sorted(map(tuple, pairs.select("feature_id", "pos_id", "car").collect()), key=str)
+    assert found == sorted([(1, 1, "a"), (1, 1, "a"), (1, 2, None), (1, None, "b")], key=str)
+    # Only rows with a zone in reach are left before positions and zones are brought together.
+    joins = [line for line in physical_plan(pairs).splitlines() if "BroadcastHashJoin" in line]
+    assert any("Inner" in line for line in joins)
+
+
 def test_intersects_and_overlaps_cases(spark):
     items = [("zone", "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (3 3, 7 3, 7 7, 3 7, 3 3))"),   # 1 with hole
              ("route", "LINESTRING (4 4, 6 6)"),        # 2 inside the hole: no

@@ -106,6 +106,8 @@ def contains_pairs(zone_geoms: DataFrame, positions: DataFrame, cell: float = DE
     levels = _levels_in_use(zones_once.select(F.col("at_level").alias("level")))
     side, square = _side(F.col("at_level"), cell, ZONE_GROWTH), ["at_level", "sx", "sy"]
     *home, part = MET
+    in_reach = ((F.col("pt.x") > F.col("min_x")) & (F.col("pt.x") < F.col("max_x"))
+                & (F.col("pt.y") > F.col("min_y")) & (F.col("pt.y") < F.col("max_y")))
     # A zone is no wider than a cell of its size: it lies in the cell of its lower-left corner and the next ones.
     zones_once = zones_once.withColumns({"cx": F.floor(F.col("min_x") / side), "cy": F.floor(F.col("min_y") / side)})
 
@@ -134,17 +136,20 @@ def contains_pairs(zone_geoms: DataFrame, positions: DataFrame, cell: float = DE
         corners = F.array(*[F.struct(F.lit(i).alias("x"), F.lit(j).alias("y")) for i in (0, 1) for j in (0, 1)])
         points = (placed(positions).withColumn("_back", F.explode(corners))
                   .withColumns({"cx": F.floor(F.col("sx") / SQUARES) - F.col("_back.x"),
-                                "cy": F.floor(F.col("sy") / SQUARES) - F.col("_back.y")}).drop("_back", "sx", "sy")
-                  .join(crowded, home, "left")
+                                "cy": F.floor(F.col("sy") / SQUARES) - F.col("_back.y")}).drop("_back", "sx", "sy"))
+        # Of the cells around a position, it is sent only to those with zones that reach it.
+        reach = zones_once.groupBy(*home).agg(F.min("min_x").alias("min_x"), F.min("min_y").alias("min_y"),
+                                              F.max("max_x").alias("max_x"), F.max("max_y").alias("max_y"))
+        if json_bytes(reach) <= max_broadcast:
+            points = points.join(F.broadcast(reach), home).where(in_reach).drop(*BOX)
+        points = (points.join(crowded, home, "left")
                   .withColumn(part, F.pmod(F.xxhash64(*(together or ["pos_id"])), F.coalesce("parts", F.lit(1))).cast("int")))
         areas = (zones_once.join(crowded, home, "left")
                  .withColumn(part, F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))))
         # The zones of a task are few beside its positions, so only they are held and nothing is sorted.
         areas = areas.drop("parts").repartition(count, *MET).hint("shuffle_hash")
         cand = points.drop("parts").repartition(count, *MET).join(areas, list(MET))
-    cand = cand.where((F.col("pt.x") > F.col("min_x")) & (F.col("pt.x") < F.col("max_x"))
-                      & (F.col("pt.y") > F.col("min_y")) & (F.col("pt.y") < F.col("max_y")))
-    inside = cand.where(inside_polygon(F.col("convex"), F.col("edges"), F.col("pt.x"), F.col("pt.y")))
+    inside = cand.where(in_reach).where(inside_polygon(F.col("convex"), F.col("edges"), F.col("pt.x"), F.col("pt.y")))
     return inside.select(*(MET if together else ()), "feature_id", "pos_id", *keep)
 
 
